@@ -88,3 +88,11 @@ def utc_month(ts: Column) -> Column:
 
 def utc_year(ts: Column) -> Column:
     return F.year(utc_date(ts))
+
+
+def utc_iso_text(ts: Column) -> Column:
+    """An instant as ISO 8601 UTC text ('...Z'), fraction only when non-zero; session zone independent."""
+    wall = F.convert_timezone(F.current_timezone(), F.lit("UTC"), ts.cast("timestamp_ntz"))
+    whole = F.date_format(wall, "yyyy-MM-dd'T'HH:mm:ss")
+    frac = F.date_format(wall, "SSSSSS")
+    return F.when(ts.isNotNull(), F.concat(whole, F.when(frac != "000000", F.concat(F.lit("."), frac)).otherwise(F.lit("")), F.lit("Z")))

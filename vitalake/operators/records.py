@@ -65,7 +65,8 @@ class RecordSet:
 
     @cached_property
     def elements(self) -> DataFrame:
-        return N.extract_elements(self.nodes)
+        """Leaf elements with every node column (event path and time included)."""
+        return self.nodes.where("has_value")
 
     @cached_property
     def bp_events(self) -> DataFrame:

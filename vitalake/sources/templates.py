@@ -67,3 +67,51 @@ def template_archetypes(constraints: DataFrame) -> DataFrame:
     """(template_id, archetype_id) of every archetype a template defines (its archetype roots)."""
     last = F.regexp_extract(F.col("path"), r"\[([^\[\]]+)\]$", 1)
     return constraints.where(last.startswith("openEHR-")).select("template_id", last.alias("archetype_id")).distinct()
+
+
+class TemplateSet:
+    """Derived tables of one template upload table, each built once per job.
+
+    The ``small_*`` variants carry a broadcast hint after a count has shown the
+    table to be small (a template catalogue is a few hundred rows per template).
+    """
+
+    def __init__(self, template_docs: DataFrame):
+        self.docs = template_docs
+
+    def _cached(self, name, build):
+        key = "_" + name
+        if key not in self.__dict__:
+            self.__dict__[key] = build()
+        return self.__dict__[key]
+
+    @property
+    def constraints(self) -> DataFrame:
+        return self._cached("constraints", lambda: template_constraints(self.docs))
+
+    @property
+    def quantities(self) -> DataFrame:
+        return self._cached("quantities", lambda: template_quantity_ranges(self.docs))
+
+    @property
+    def terms(self) -> DataFrame:
+        return self._cached("terms", lambda: template_terms(self.docs))
+
+    @property
+    def bindings(self) -> DataFrame:
+        return self._cached("bindings", lambda: template_bindings(self.docs))
+
+    @property
+    def archetypes(self) -> DataFrame:
+        """Archetypes each template defines: its archetype roots and the definition's own."""
+        def build():
+            roots = register_templates(self.docs).where("outcome = 'created' AND root_archetype_id IS NOT NULL")
+            return template_archetypes(self.constraints).unionByName(
+                roots.select("template_id", F.col("root_archetype_id").alias("archetype_id"))
+            ).distinct()
+        return self._cached("archetypes", build)
+
+    def small(self, name: str) -> DataFrame:
+        from vitalake.runtime import broadcast_if_small
+
+        return self._cached("small_" + name, lambda: broadcast_if_small(getattr(self, name)))
