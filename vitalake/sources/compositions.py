@@ -55,14 +55,22 @@ def parse_header(feed: DataFrame) -> DataFrame:
     ``parse_ok`` is true when the body is a JSON object with ``_type``
     COMPOSITION; otherwise every header column is NULL.
     """
-    h = F.from_json(F.col("body"), HEADER_SCHEMA)
-    ok = F.coalesce((h["_type"] == "COMPOSITION") & F.ltrim(F.col("body")).startswith("{"), F.lit(False))
+    # Parse once into its own column: the optimizer keeps a costly expression
+    # that is referenced many times in a separate projection instead of
+    # inlining (and re-parsing) it into every header column.
+    parsed = feed.select(
+        "submission_id", "ehr_id", "template_id", "uid", "source_system", "received_at",
+        F.from_json(F.col("body"), HEADER_SCHEMA).alias("_h"),
+        F.ltrim(F.col("body")).startswith("{").alias("_object"),
+    )
+    h = F.col("_h")
+    ok = F.coalesce((h["_type"] == "COMPOSITION") & F.col("_object"), F.lit(False))
 
     def keep(c):
         return F.when(ok, c)
 
     ctx = h["context"]
-    return feed.select(
+    return parsed.select(
         "submission_id",
         "ehr_id",
         "template_id",
