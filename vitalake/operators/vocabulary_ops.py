@@ -113,10 +113,14 @@ def synonym_index(concept_synonym: DataFrame, concept: DataFrame) -> DataFrame:
     return j.select("name_key", "language_concept_id", "concept_id", "concepts_for_name", (F.col("concepts_for_name") > 1).alias("ambiguous"))
 
 
-def drug_ingredients(exposures: DataFrame, drug_strength: DataFrame) -> DataFrame:
-    """Each exposure expanded to the ingredient strengths valid on its start date."""
+def drug_ingredients(exposures: DataFrame, drug_strength: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Each exposure expanded to the ingredient strengths valid on its start date.
+
+    ``carry`` names exposure columns kept on every output row, so callers need
+    no second pass over the exposures to join them back.
+    """
     e = exposures.where(F.col("drug_concept_id") != 0).select(
-        "drug_exposure_id", "drug_concept_id", utc_date(F.col("drug_exposure_start_datetime")).alias("start_date")
+        "drug_exposure_id", "drug_concept_id", utc_date(F.col("drug_exposure_start_datetime")).alias("start_date"), *carry
     )
     ds = drug_strength.select(
         F.col("drug_concept_id"), "ingredient_concept_id", "amount_value", "amount_unit_concept_id", "numerator_value",
@@ -129,7 +133,9 @@ def drug_ingredients(exposures: DataFrame, drug_strength: DataFrame) -> DataFram
     )
     strength = F.coalesce(F.col("amount_value"), ratio).cast("decimal(38,12)")
     unit = F.coalesce(F.col("amount_unit_concept_id"), F.col("numerator_unit_concept_id"))
-    out = j.select("drug_exposure_id", "drug_concept_id", "ingredient_concept_id", strength.alias("strength"), unit.alias("unit_concept_id"))
+    out = j.select(
+        "drug_exposure_id", "drug_concept_id", "ingredient_concept_id", strength.alias("strength"), unit.alias("unit_concept_id"), *carry
+    )
     return out.dropDuplicates(["drug_exposure_id", "ingredient_concept_id"])
 
 

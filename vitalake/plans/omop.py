@@ -124,9 +124,8 @@ def drug_ingredients(spark: SparkSession, root: str) -> DataFrame:
 
 def drug_ingredient_summary(spark: SparkSession, root: str) -> DataFrame:
     m = mapper(spark, root)
-    di = VO.drug_ingredients(m.drug_exposure, m.vocab["drug_strength"])
-    j = di.join(m.drug_exposure.select("drug_exposure_id", "person_id"), "drug_exposure_id")
-    g = j.groupBy("ingredient_concept_id").agg(
+    di = VO.drug_ingredients(m.drug_exposure, m.vocab["drug_strength"], carry=("person_id",))
+    g = di.groupBy("ingredient_concept_id").agg(
         F.count_distinct("drug_exposure_id").alias("exposures"), F.count_distinct("person_id").alias("patients")
     )
     names = m.vocab["concept"].select(F.col("concept_id").alias("ingredient_concept_id"), F.col("concept_name").alias("ingredient_name"))
