@@ -22,7 +22,14 @@ CDM_TABLES = [
 ]
 
 
-def mapper(spark: SparkSession, root: str, materialize: bool = False) -> O.OmopMapper:
+def mapper(spark: SparkSession, root: str, materialize: bool = True) -> O.OmopMapper:
+    """The OMOP mapper over one landing folder.
+
+    Every CDM table reads the current headers and the rule-matched elements
+    several times (facts, concept keys, standard maps, persons, start times),
+    so by default those shared inputs are checkpointed once to the shared
+    folder instead of re-walking the record bodies for each use.
+    """
     rs = RecordSet.from_root(spark, root)
     return O.OmopMapper(rs, vocabulary_of(spark, root), read_table(spark, root, "omop_map_rules"), materialize)
 
@@ -56,7 +63,7 @@ def omop_specimen(spark: SparkSession, root: str) -> DataFrame:
 
 
 def omop_observation_period(spark: SparkSession, root: str) -> DataFrame:
-    return mapper(spark, root, materialize=True).observation_period
+    return mapper(spark, root).observation_period
 
 
 def omop_omitted_facts(spark: SparkSession, root: str) -> DataFrame:
@@ -91,7 +98,7 @@ def write_cdm(m: O.OmopMapper, target: str) -> dict[str, str]:
 def omop_cdm_load(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Run the whole transform, write the CDM tables and report rows per table."""
     target = target or scratch_path(spark, "cdm")
-    paths = write_cdm(mapper(spark, root, materialize=True), target)
+    paths = write_cdm(mapper(spark, root), target)
     counts = [
         spark.read.parquet(paths[t]).agg(F.count("*").alias("rows")).select(F.lit(t).alias("table_name"), "rows")
         for t in CDM_TABLES
@@ -103,7 +110,7 @@ def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
     """Labelled row counts of the loaded vocabulary tables and the CDM tables, with thousands separators."""
     base = scratch_path(spark, "row-counts")
     load_vocab(read_table(spark, root, "landing_lines"), f"{base}/vocabulary")
-    cdm = write_cdm(mapper(spark, root, materialize=True), f"{base}/cdm")
+    cdm = write_cdm(mapper(spark, root), f"{base}/cdm")
     parts = []
     for t in VOCABULARY_TABLES:
         p = f"{base}/vocabulary/{t}"
@@ -146,7 +153,7 @@ def condition_cohort_by_concept_set(spark: SparkSession, root: str, min_hits: in
 
 
 def combine_cohorts(spark: SparkSession, root: str, expression=("or", ("and", "H", "D"), ("not", "M"))) -> DataFrame:
-    m = mapper(spark, root, materialize=True)
+    m = mapper(spark, root)
     rs = m.records
     persons = rs.ehrs.select("ehr_id", O.person_id(F.col("ehr_id")).alias("person_id"))
     h = K.cohort_criterion(rs.ehrs, rs.elements, K.Criterion())
