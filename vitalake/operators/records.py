@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalake.operators import nodes as N
+from vitalake.runtime import shared_dir
 from vitalake.sources import compositions as C
 from vitalake.sources.ehr_status import ingest_ehr_status
 from vitalake.sources.landing import read_table
@@ -72,6 +73,18 @@ class RecordSet:
     def bp_events(self) -> DataFrame:
         return N.pivot_observations(self.nodes)
 
+    def materialize(self, *names: str) -> "RecordSet":
+        """Checkpoint the named derived frames to the shared folder, in the order given.
+
+        A job that reads one walk several times (every template check, every
+        CDM table) then walks each record body once, and a lost executor
+        recomputes from the stored frame instead of from the feed.
+        """
+        shared_dir(self.spark)
+        for name in names:
+            self.__dict__[name] = getattr(self, name).checkpoint()
+        return self
+
     def with_header(self, df: DataFrame, *cols: str) -> DataFrame:
         """Attach header columns of the current composition to rows keyed by uid."""
         h = self.current.select("uid", *cols)

@@ -71,13 +71,16 @@ def validate_event_offsets(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validate_compositions(spark: SparkSession, root: str) -> DataFrame:
+    """Every template check over current compositions; the walk is stored once and read by all checks."""
     rs, ts = _setup(spark, root)
+    rs.materialize("current", "nodes")
     return V.composition_verdicts(rs.current, V.all_violations(rs.nodes, rs.elements, rs.current, ts))
 
 
 def write_validation(spark: SparkSession, root: str, target: str) -> DataFrame:
     """Write violation rows and per-composition verdicts; invalid compositions are flagged, never dropped."""
     rs, ts = _setup(spark, root)
+    rs.materialize("current", "nodes")
     violations = V.all_violations(rs.nodes, rs.elements, rs.current, ts)
     violations.select(*V.VIOLATION_COLUMNS).write.mode("overwrite").parquet(f"{target}/violations")
     stored = spark.read.parquet(f"{target}/violations")
@@ -88,6 +91,7 @@ def write_validation(spark: SparkSession, root: str, target: str) -> DataFrame:
 
 def data_quality_summary(spark: SparkSession, root: str) -> DataFrame:
     rs, ts = _setup(spark, root)
+    rs.materialize("current", "nodes")
     v = V.all_violations(rs.nodes, rs.elements, rs.current, ts)
     per = v.groupBy("template_id", "rule").agg(F.count("*").alias("violations"), F.count_distinct("uid").alias("compositions"))
     totals = rs.current.groupBy("template_id").agg(F.count("*").alias("_total"))
