@@ -55,18 +55,24 @@ def pivot_observations(nodes: DataFrame) -> DataFrame:
 
     Values pair on the event's instance path, never on the composition alone, so
     two events of one composition keep their own systolic and diastolic. The
-    pivot is a grouped aggregate on (uid, event_path) and combines map-side.
+    event node and its value elements are read in one pass and pivoted by one
+    grouped aggregate on (uid, event_path), which combines map-side; a group
+    is kept when it holds the event node itself.
     """
-    ev = nodes.where(F.col("path") == BP_EVENT_PATH).select(
-        "uid", "ehr_id", F.col("instance_path").alias("event_path"), "event_time"
+    is_event = F.col("path") == BP_EVENT_PATH
+    rows = nodes.where(
+        F.col("event_path").isNotNull()
+        & (is_event | (F.col("has_value") & F.col("path").startswith(BP_EVENT_PATH + "/")))
     )
-    e = nodes.where("has_value AND event_path IS NOT NULL AND path LIKE '" + BP_EVENT_PATH + "/%'")
     rel = F.expr(f"substring(path, {len(BP_EVENT_PATH) + 1})")
 
     def pick(suffix: str, col: str):
-        return F.max(F.when(rel == suffix, F.col(col)))
+        return F.max(F.when(F.col("has_value") & (rel == suffix), F.col(col)))
 
-    vals = e.groupBy("uid", "event_path").agg(
+    vals = rows.groupBy("uid", "event_path").agg(
+        F.max(is_event).alias("_has_event"),
+        F.max(F.when(is_event, F.col("ehr_id"))).alias("ehr_id"),
+        F.max(F.when(is_event, F.col("event_time"))).alias("event_time"),
         pick("/data[at0003]/items[at0004]", "magnitude").alias("systolic"),
         pick("/data[at0003]/items[at0005]", "magnitude").alias("diastolic"),
         pick("/data[at0003]/items[at1006]", "magnitude").alias("mean_pressure"),
@@ -74,7 +80,7 @@ def pivot_observations(nodes: DataFrame) -> DataFrame:
         pick("/state[at0007]/items[at0008]", "code").alias("position_code"),
         pick("/data[at0003]/items[at0033]", "text").alias("comment"),
     )
-    return ev.join(vals, ["uid", "event_path"], "left").select(
+    return vals.where("_has_event").select(
         "uid", "ehr_id", "event_path", "event_time", "systolic", "diastolic", "mean_pressure",
         "pulse_pressure", "position_code", "comment",
     )
