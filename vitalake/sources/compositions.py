@@ -9,7 +9,7 @@ only for the current compositions that need it, in one shuffle keyed on
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitalake.functions.identifiers import uuid_from
@@ -135,11 +135,14 @@ def judge_submissions(subs: DataFrame, known_ehrs: DataFrame, template_ids: Data
     )
     j = j.withColumn("outcome", first).drop("_known_ehr", "_known_template")
     # Only acceptable rows with a given uid compete for it; NULL uids never meet in one group.
+    # The first contender per uid is found by a grouped min (combined map-side),
+    # not a window, so a uid resubmitted very many times never lands in one task.
     contenders = j.where(F.col("outcome").isNull() & F.col("uid").isNotNull())
-    w = Window.partitionBy("uid").orderBy("received_at", "submission_id")
-    contenders = contenders.withColumn(
-        "outcome", F.when(F.row_number().over(w) > 1, "duplicate_uid").otherwise("accepted")
-    )
+    rank = F.struct("received_at", "submission_id")
+    winners = contenders.groupBy("uid").agg(F.min(rank).alias("_first"))
+    contenders = contenders.join(winners, "uid").withColumn(
+        "outcome", F.when(rank.eqNullSafe(F.col("_first")), "accepted").otherwise("duplicate_uid")
+    ).drop("_first")
     rest = j.where(F.col("outcome").isNotNull() | F.col("uid").isNull()).withColumn(
         "outcome", F.coalesce(F.col("outcome"), F.lit("accepted"))
     )
