@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitalake.functions.times import day_month_year_minute_utc, iso_instant
+from vitalake.runtime import broadcast_if_small
 
 MAX_FIELDS = 32
 _FIELDS_SCHEMA = ", ".join(f"f{i} string" for i in range(MAX_FIELDS))
@@ -31,7 +32,7 @@ def device_lines(lines: DataFrame, prefix: str = "imports/") -> DataFrame:
         "path", F.transform(_fields(F.col("clean")), lambda h: F.lower(F.trim(h))).alias("names")
     ).dropDuplicates(["path"])
     data = f.where((F.col("line_no") > 0) & (F.length(F.trim("clean")) > 0)).select("path", "line_no", _fields(F.col("clean")).alias("fields"))
-    return data.join(F.broadcast(header), "path")
+    return data.join(broadcast_if_small(header), "path")
 
 
 def field(name: str) -> F.Column:

@@ -77,6 +77,7 @@ def read_vocabulary(lines: DataFrame, table: str) -> DataFrame:
         "path", F.transform(F.split(F.col("line"), "\t", -1), lambda h: F.lower(F.trim(h))).alias("names")
     ).dropDuplicates(["path"])
     data = f.where((F.col("line_no") > 0) & (F.length("line") > 0)).select("path", "line_no", F.split("line", "\t", -1).alias("fields"))
+    # The header side is one row: the first line of the one file.
     j = data.join(F.broadcast(header), "path")
     cols = []
     for name, dtype in VOCABULARY_TABLES[table]:
