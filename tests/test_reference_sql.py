@@ -21,6 +21,10 @@ CASES = [
     ("duplicate_report", reports.duplicate_report, R.DUPLICATE_REPORT_SQL),
     ("late_arrival_report", reports.late_arrival_report, R.LATE_ARRIVAL_REPORT_SQL),
     ("read_concepts", vocabulary.read_concepts, R.READ_CONCEPTS_SQL),
+    ("bp_monthly_summary", reports.bp_monthly_summary, R.BP_MONTHLY_SUMMARY_SQL),
+    ("reading_gaps", reports.reading_gaps, R.READING_GAPS_SQL),
+    ("cohort_counts_by_year", cohorts.cohort_counts_by_year, R.COHORT_COUNTS_BY_YEAR_SQL),
+    ("derive_pressures", records.derive_pressures, R.DERIVE_PRESSURES_SQL),
 ]
 
 

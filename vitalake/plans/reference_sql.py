@@ -289,3 +289,43 @@ d AS (SELECT string_split(line, chr(9)) AS fields FROM f WHERE line_no > 0 AND l
 parsed AS (SELECT {", ".join(_field(n, t) for n, t in _CONCEPT_COLUMNS)} FROM d, h)
 SELECT * FROM parsed WHERE concept_id IS NOT NULL
 """
+
+BP_MONTHLY_SUMMARY_SQL = f"""
+WITH {OUTCOME_CTE}, {BP_EVENTS_CTE}, {HEADER_CTE}
+SELECT h.facility_id, CAST(date_trunc('month', p.event_time) AS DATE) AS month,
+  count(*) AS readings, count(DISTINCT p.ehr_id) AS patients,
+  avg(p.systolic) AS mean_systolic, avg(p.diastolic) AS mean_diastolic
+FROM bp_pivot p JOIN header h USING (uid)
+WHERE p.event_time IS NOT NULL
+GROUP BY 1, 2
+"""
+
+READING_GAPS_SQL = f"""
+WITH {OUTCOME_CTE}, {BP_EVENTS_CTE},
+timed AS (
+  SELECT ehr_id, event_time,
+    epoch_us(event_time) - lag(epoch_us(event_time)) OVER (PARTITION BY ehr_id ORDER BY event_time) AS gap
+  FROM bp_pivot WHERE event_time IS NOT NULL
+)
+SELECT ehr_id, count(*) AS readings, min(event_time) AS first_time, max(event_time) AS last_time,
+  coalesce(max(gap), 0) / 86400000000.0 AS max_gap_days
+FROM timed GROUP BY ehr_id
+"""
+
+COHORT_COUNTS_BY_YEAR_SQL = f"""
+WITH {OUTCOME_CTE}, {BP_EVENTS_CTE},
+per AS (
+  SELECT CAST(year(event_time) AS INTEGER) AS year, count(DISTINCT ehr_id) AS n
+  FROM bp_pivot WHERE systolic >= 160 AND event_time IS NOT NULL GROUP BY 1
+)
+SELECT year, CASE WHEN n >= 30 THEN n END AS patients, n < 30 AS masked FROM per
+"""
+
+DERIVE_PRESSURES_SQL = f"""
+WITH {OUTCOME_CTE}, {BP_EVENTS_CTE}
+SELECT uid, event_path, systolic - diastolic AS pulse_pressure,
+  (systolic + 2 * diastolic) / 3 AS map_standard, (2 * systolic + diastolic) / 3 AS map_template,
+  CASE WHEN pulse_pressure IS NOT NULL THEN pulse_pressure = systolic - diastolic END AS recorded_pulse_agrees,
+  CASE WHEN mean_pressure IS NOT NULL THEN abs(mean_pressure - (systolic + 2 * diastolic) / 3) <= 0.05 END AS recorded_map_agrees
+FROM bp_pivot WHERE systolic IS NOT NULL AND diastolic IS NOT NULL
+"""
