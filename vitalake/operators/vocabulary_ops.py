@@ -36,7 +36,14 @@ def concepts_for(concept: DataFrame, keys: DataFrame, vocab_col: str = "terminol
 
 
 def lookup_concepts(elements: DataFrame, current: DataFrame, concept: DataFrame) -> DataFrame:
-    uses = used_codes(elements, current).groupBy("terminology", "code", "use_date").agg(F.count("*").alias("n"))
+    """Each used (terminology, code) with its concept and how many uses fall in its validity.
+
+    Uses are first reduced to counts per (terminology, code, date) and stored
+    once in the shared folder: the size check of the key side and the final
+    join both read that small table instead of walking the records twice.
+    """
+    shared_dir(elements.sparkSession)
+    uses = used_codes(elements, current).groupBy("terminology", "code", "use_date").agg(F.count("*").alias("n")).checkpoint()
     c = concepts_for(concept, uses).groupBy("vocabulary_id", "concept_code").agg(
         F.min_by(F.struct("concept_id", "standard_concept", "valid_start_date", "valid_end_date"), F.col("concept_id")).alias("c")
     )
