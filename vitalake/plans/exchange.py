@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalake.operators import exchange as X
-from vitalake.operators.nodes import pivot_observations, walk_nodes
+from vitalake.operators.nodes import BP_EVENT_PATH, pivot_observations, walk_nodes
 from vitalake.operators.records import RecordSet
 from vitalake.runtime import scratch_path
 from vitalake.sources.device_csv import import_device_csv as parse_device_csv
@@ -14,6 +14,19 @@ from vitalake.sources.ehr_status import ingest_ehr_status
 from vitalake.sources.landing import read_table
 
 
+def _bp_records(spark: SparkSession, root: str) -> RecordSet:
+    """The record set with its walk narrowed to blood-pressure events and stored once.
+
+    FHIR export reads the walk twice (mapped readings and the event pivot);
+    both only need the event nodes and the nodes below them, so that subset
+    is checkpointed to the shared folder and the bodies are walked a single time.
+    """
+    rs = RecordSet.from_root(spark, root)
+    under = (F.col("path") == BP_EVENT_PATH) | F.col("path").startswith(BP_EVENT_PATH + "/")
+    rs.__dict__["nodes"] = rs.nodes.where(under)
+    return rs.materialize("nodes")
+
+
 def _ehrs(spark, root):
     return ingest_ehr_status(read_table(spark, root, "ehr_status_feed"))
 
@@ -54,14 +67,14 @@ def import_fhir_observations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fhir_export(spark: SparkSession, root: str) -> DataFrame:
-    rs = RecordSet.from_root(spark, root)
+    rs = _bp_records(spark, root)
     out = X.fhir_export(rs.elements, rs.bp_events, rs.ehrs, read_table(spark, root, "fhir_map_rules"))
     return out.drop("_components")
 
 
 def write_fhir_export(spark: SparkSession, root: str, target: str) -> str:
     """Write one FHIR Observation JSON per exported event as newline-delimited JSON."""
-    rs = RecordSet.from_root(spark, root)
+    rs = _bp_records(spark, root)
     out = X.fhir_export(rs.elements, rs.bp_events, rs.ehrs, read_table(spark, root, "fhir_map_rules"))
     out.select(X.observation_json(out).alias("value")).write.mode("overwrite").text(target)
     return target
@@ -69,7 +82,7 @@ def write_fhir_export(spark: SparkSession, root: str, target: str) -> str:
 
 def fhir_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     """Each exported event rendered as an Observation, read back by the FHIR import and compared."""
-    rs = RecordSet.from_root(spark, root)
+    rs = _bp_records(spark, root)
     rules = read_table(spark, root, "fhir_map_rules")
     out = X.fhir_export(rs.elements, rs.bp_events, rs.ehrs, rules)
     msgs = out.select(
