@@ -25,6 +25,7 @@ CASES = [
     ("reading_gaps", reports.reading_gaps, R.READING_GAPS_SQL),
     ("cohort_counts_by_year", cohorts.cohort_counts_by_year, R.COHORT_COUNTS_BY_YEAR_SQL),
     ("derive_pressures", records.derive_pressures, R.DERIVE_PRESSURES_SQL),
+    ("select_ehrs", records.select_ehrs, R.SELECT_EHRS_SQL),
 ]
 
 
@@ -36,3 +37,12 @@ def test_matches_reference_sql(spark, sf01, name, job, sql):
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 def test_matches_reference_sql_on_odd_tables(spark, odd, name, job, sql):
     assert_same(job(spark, odd), odd, sql)
+
+
+def test_select_ehrs_filters_match_reference_sql(spark, sf01):
+    all_ids = [r["ehr_id"] for r in records.select_ehrs(spark, sf01).orderBy("ehr_id").limit(5).collect()]
+    ids = all_ids[:4] + ["no-such-ehr", all_ids[0].upper()]
+    got = records.select_ehrs(spark, sf01, ids=ids, queryable=True)
+    listed = ", ".join(f"'{i}'" for i in ids)
+    sql = f"SELECT * FROM ({R.SELECT_EHRS_SQL}) WHERE ehr_id IN ({listed}) AND is_queryable"
+    assert_same(got, sf01, sql)

@@ -329,3 +329,8 @@ SELECT uid, event_path, systolic - diastolic AS pulse_pressure,
   CASE WHEN mean_pressure IS NOT NULL THEN abs(mean_pressure - (systolic + 2 * diastolic) / 3) <= 0.05 END AS recorded_map_agrees
 FROM bp_pivot WHERE systolic IS NOT NULL AND diastolic IS NOT NULL
 """
+
+SELECT_EHRS_SQL = f"""
+WITH {EHR_STATUS_CTE}
+SELECT ehr_id, subject_id, subject_namespace, is_queryable, is_modifiable FROM ehr WHERE rn = 1
+"""
