@@ -26,6 +26,8 @@ CASES = [
     ("cohort_counts_by_year", cohorts.cohort_counts_by_year, R.COHORT_COUNTS_BY_YEAR_SQL),
     ("derive_pressures", records.derive_pressures, R.DERIVE_PRESSURES_SQL),
     ("select_ehrs", records.select_ehrs, R.SELECT_EHRS_SQL),
+    ("mask_small_counts", cohorts.mask_small_counts, R.MASK_SMALL_COUNTS_SQL),
+    ("cohort_size", cohorts.cohort_size, R.COHORT_SIZE_SQL),
 ]
 
 

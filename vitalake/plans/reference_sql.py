@@ -334,3 +334,18 @@ SELECT_EHRS_SQL = f"""
 WITH {EHR_STATUS_CTE}
 SELECT ehr_id, subject_id, subject_namespace, is_queryable, is_modifiable FROM ehr WHERE rn = 1
 """
+
+MASK_SMALL_COUNTS_SQL = f"""
+WITH {OUTCOME_CTE}, {BP_EVENTS_CTE}, {HEADER_CTE},
+per AS (
+  SELECT h.facility_id, count(DISTINCT p.ehr_id) AS n
+  FROM bp_pivot p JOIN header h USING (uid) WHERE p.systolic >= 174 GROUP BY h.facility_id
+)
+SELECT facility_id, CASE WHEN n >= 30 THEN n END AS patients, n < 30 AS masked FROM per
+"""
+
+COHORT_SIZE_SQL = f"""
+WITH {OUTCOME_CTE}, {BP_EVENTS_CTE}, {HEADER_CTE}
+SELECT h.territory, count(DISTINCT p.ehr_id) AS patients
+FROM bp_pivot p JOIN header h USING (uid) WHERE p.systolic >= 160 GROUP BY h.territory
+"""
