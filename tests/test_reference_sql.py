@@ -28,6 +28,7 @@ CASES = [
     ("select_ehrs", records.select_ehrs, R.SELECT_EHRS_SQL),
     ("mask_small_counts", cohorts.mask_small_counts, R.MASK_SMALL_COUNTS_SQL),
     ("cohort_size", cohorts.cohort_size, R.COHORT_SIZE_SQL),
+    ("cohort_criterion", cohorts.cohort_criterion, R.COHORT_CRITERION_SQL),
 ]
 
 

@@ -349,3 +349,11 @@ WITH {OUTCOME_CTE}, {BP_EVENTS_CTE}, {HEADER_CTE}
 SELECT h.territory, count(DISTINCT p.ehr_id) AS patients
 FROM bp_pivot p JOIN header h USING (uid) WHERE p.systolic >= 160 GROUP BY h.territory
 """
+
+COHORT_CRITERION_SQL = f"""
+WITH {OUTCOME_CTE}, {BP_EVENTS_CTE}
+SELECT e.ehr_id, count(*) AS hits, min(e.event_time) AS first_time
+FROM item_values v JOIN bp_events e USING (uid, event_path)
+WHERE v.part = 'data' AND v.node_id = 'at0004' AND v.magnitude >= 160
+GROUP BY e.ehr_id
+"""
