@@ -13,6 +13,7 @@ hold it.
 from __future__ import annotations
 
 from collections import Counter, defaultdict
+from functools import reduce
 from math import log
 
 import numpy as np
@@ -129,6 +130,14 @@ def leaks(batch: pa.RecordBatch, benchmark: Benchmark, similarity: float) -> lis
     return [(row, benchmark.ids[item], *rest) for row, item, *rest in kept]
 
 
+def benchmarks(items: DataFrame) -> list:
+    """The index of all items, in broadcast parts of about BENCHMARK_BYTES of text."""
+    items = items.where("text is not null and item_id is not null").select(F.col("item_id").cast("long").alias("item_id"), "text").distinct()
+    parts = 1 + (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BENCHMARK_BYTES
+    part = lambda k: items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == k).collect()
+    return [items.sparkSession.sparkContext.broadcast(Benchmark(sorted((r["item_id"], r["text"]) for r in part(k)))) for k in range(parts)]
+
+
 def find_leaks(docs: DataFrame, items: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """(doc_id, item_id, first_word, n_words, similarity): every passage of ``docs`` that matches an item of ``items``.
 
@@ -136,21 +145,32 @@ def find_leaks(docs: DataFrame, items: DataFrame, similarity: float = SIMILARITY
     empty text gives none. An item needs at least seven words to be told from chance; shorter and null ones match
     nothing. Repeated rows are reported as often as they occur.
     """
-    items = items.where("text is not null and item_id is not null").select(F.col("item_id").cast("long").alias("item_id"), "text").distinct()
-    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    passes = 1 + size // BENCHMARK_BYTES
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    schema, found = "doc_id long, item_id long, first_word long, n_words long, similarity double", None
-    for k in range(passes):
-        some = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == k).collect()
-        shared = docs.sparkSession.sparkContext.broadcast(Benchmark(sorted((r["item_id"], r["text"]) for r in some)))
+    schema = "doc_id long, item_id long, first_word long, n_words long, similarity double"
 
-        def scan(batch: pa.RecordBatch, shared=shared) -> pa.RecordBatch | None:
-            if not (rows := leaks(batch, shared.value, similarity)):
+    def scan(benchmark) -> DataFrame:
+        def run(batch: pa.RecordBatch) -> pa.RecordBatch | None:
+            if not (rows := leaks(batch, benchmark.value, similarity)):
                 return None
             columns = [pa.array([r[c] for r in rows]) for c in range(5)]
             return pa.RecordBatch.from_arrays([batch.column("doc_id").take(columns[0]), *columns[1:]], names=[x.split()[0] for x in schema.split(", ")])
 
-        part = map_texts(docs, scan, schema)
-        found = part if found is None else found.unionByName(part)
-    return found
+        return map_texts(docs, run, schema)
+
+    return reduce(DataFrame.unionByName, map(scan, benchmarks(items)))
+
+
+def without_leaks(docs: DataFrame, items: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose text holds no passage that matches an item."""
+
+    def clean(benchmark):
+        def run(batch: pa.RecordBatch) -> pa.RecordBatch:
+            keep = np.ones(batch.num_rows, bool)
+            keep[[row for row, *_ in leaks(batch, benchmark.value, similarity)]] = False
+            return batch.filter(pa.array(keep))
+
+        return run
+
+    for benchmark in benchmarks(items):
+        docs = map_texts(docs, clean(benchmark), docs.schema)
+    return docs

@@ -223,3 +223,13 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     roots = components(verified(pairs, docs, similarity))
     named = copies.join(roots, copies.first_id == roots.node, "left").select("words", F.coalesce("root", "first_id").alias("class_id"), "copies")
     return sketches.select("doc_id", "words").join(named, "words", "left").select("doc_id", F.when(F.col("words").isNull(), F.col("doc_id")).otherwise(F.col("class_id")).alias("class_id"), F.coalesce("copies", F.lit(1)).alias("copies"))
+
+
+def without_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """The rows of ``docs``, with all their columns, that come first in their class; a repeated row stays once."""
+    classes = stored(near_duplicate_classes(docs, similarity).select("doc_id", "class_id"), "near-duplicate-classes")
+    kept = docs.join(stored(classes.where("doc_id <> class_id").select("doc_id").distinct(), "near-duplicates"), "doc_id", "left_anti").select(docs.columns)
+    repeated = classes.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    if not repeated.head(1):
+        return kept
+    return kept.join(repeated, "doc_id", "left_anti").select(docs.columns).unionByName(kept.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id", "text"]))
