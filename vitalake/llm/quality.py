@@ -1,9 +1,10 @@
 """Quality selection by importance resampling.
 
 Two generative models of hashed n-grams, one of texts marked as good and one of the whole corpus, give every text
-the log ratio of its likelihoods. Gumbel noise is added and the top ``k`` texts are taken, which is a draw without
-replacement in proportion to the ratio. The n-grams are words, pairs of words, and pairs of layout marks (a word's
-case, what follows it, whether it repeats the word before), so shouting, symbol noise, tables and repetition count.
+the log ratio of its likelihoods, as for a text of 100 words. Gumbel noise is added and the top ``k`` texts are taken,
+which is a draw without replacement in proportion to the ratio. The n-grams are words and pairs of layout marks (a
+word's case, what follows it, whether it repeats the word before), so that shouting, symbol noise, tables and
+repetition count.
 """
 
 from __future__ import annotations
@@ -18,11 +19,13 @@ from vitalake.llm.text_arrays import Words, map_texts, mix, slices, utf8, words
 
 BUCKETS = 10_000
 MAX_TARGET = 20_000  # good texts that the target model is fitted on; the corpus model counts every text
-SMOOTHING = 1.0
+PRIOR = 30.0  # occurrences that each n-gram is taken to have had at the corpus's own rate; steadies small samples
+USUAL_WORDS, SHORT = 100, 20  # length to which ratios are brought; words from which a text has much to say
+UNLIKELY = -22.0  # log ratio below which a text does not count as good by default
 
 
 def ngrams(texts: pa.Array) -> tuple[Words, np.ndarray]:
-    """The words of ``texts``, and three hashed n-grams for each."""
+    """The words of ``texts``, and two hashed n-grams for each."""
     w = words(texts)
     raw, n = np.append(utf8(texts)[0], [0, 0]), len(w.code)
     last = w.begin[w.row + 1]
@@ -36,7 +39,7 @@ def ngrams(texts: pa.Array) -> tuple[Words, np.ndarray]:
     mark_before = np.zeros(n, np.uint64)
     mark_before[1:] = mark[:-1]
     mark_before[~follows] = 0
-    hashed = np.stack([w.code, mix(before + np.uint64(1)) + w.code, mix(mark_before + np.uint64(2)) + mark])
+    hashed = np.stack([w.code, mix(mark_before + np.uint64(1)) + mark])
     return w, (mix(hashed) % np.uint64(BUCKETS)).astype(np.int64)
 
 
@@ -58,14 +61,15 @@ def log_ratios(docs: DataFrame, good: DataFrame) -> np.ndarray:
     table = np.zeros((2, BUCKETS))
     for r in counts.collect():
         table[:, r["bucket"]] = r["good"], r["all"]
-    table += SMOOTHING
-    return np.log(table[0] / table[0].sum()) - np.log(table[1] / table[1].sum())
+    expected = table[1] * (table[0].sum() / max(table[1].sum(), 1))
+    return np.log((table[0] + PRIOR) / (expected + PRIOR))
 
 
 def score(texts: pa.Array, ids: pa.Array, ratio: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each text's log ratio, and the same with Gumbel noise drawn from a hash of the text and its id."""
     w, grams = ngrams(texts)
     weight = np.bincount(w.row, ratio[grams].sum(axis=0), minlength=len(texts)).astype(float)
+    weight *= USUAL_WORDS / (np.diff(w.first) + SHORT)
     content = np.zeros(len(texts), np.uint64)
     np.add.at(content, w.row, w.code)
     known = np.array([x or 0 for x in ids.to_pylist()], np.int64).view(np.uint64)
@@ -90,9 +94,8 @@ def kth_largest(values: DataFrame, k: int, bins: int = 4096) -> float:
 def select_good(docs: DataFrame, good: DataFrame, k: int | None = None) -> DataFrame:
     """The rows of ``docs`` (doc_id, text and any other columns) that are drawn, with ``log_ratio`` and ``priority``.
 
-    ``good`` lists the doc_id of texts to resemble. ``k`` is the number of texts to draw; by default as many as are
-    likelier under the model of good texts. Texts without words have ratio 0 and count as good: nothing speaks
-    against them. Equal rows are kept or rejected together. Without any good text there is nothing to resemble and
+    ``good`` lists the doc_id of texts to resemble. ``k`` is the number of texts to draw; by default as many as
+    have a log ratio of at least UNLIKELY. Texts without words have ratio 0: nothing speaks against them. Equal rows are kept or rejected together. Without any good text there is nothing to resemble and
     all rows are kept.
     """
     ratio = log_ratios(docs, good)
@@ -103,7 +106,7 @@ def select_good(docs: DataFrame, good: DataFrame, k: int | None = None) -> DataF
         return pa.RecordBatch.from_arrays([batch.column("doc_id"), *map(pa.array, score(batch.column("text"), batch.column("doc_id"), ratio))], names=names)
 
     rated = stored(map_texts(narrow, rate, "doc_id long, log_ratio double, priority double").drop("doc_id"), "quality")
-    k = rated.where("log_ratio >= 0").count() if k is None else k
+    k = rated.where(F.col("log_ratio") >= UNLIKELY).count() if k is None else k
     least = kth_largest(rated.select("priority"), k) if k and rated.head(1) else float("inf")
     columns = [c for c in docs.columns if c not in names[1:]]
     schema = docs.select(columns).schema.add("log_ratio", "double").add("priority", "double")
