@@ -23,7 +23,7 @@ def edited(words, changes):
 
 def weights(words):
     n = Counter(tuple(words[k : k + 5]) for k in range(max(1, len(words) - 4)))
-    return {s: 1 + log(c) for s, c in n.items()}
+    return {s: 1 + log(c) / 4 for s, c in n.items()}
 
 
 def similarity(x, y):
@@ -50,7 +50,8 @@ def test_classes_agree_with_all_pairs(spark):
     root = list(range(len(docs)))
     for a in range(len(docs)):
         for b in range(a):
-            if sets[a].keys() & sets[b].keys() and similarity(sets[a], sets[b]) >= 0.8:
+            common = len(sets[a].keys() & sets[b].keys())
+            if common and max(similarity(sets[a], sets[b]), common / len(sets[a].keys() | sets[b].keys())) >= 0.8:
                 x, y = sorted((root[a], root[b]))
                 root = [x if r == y else r for r in root]
     df = spark.createDataFrame([(k, " ".join(d), 7) for k, d in enumerate(docs)], "doc_id long, text string, class_id int")

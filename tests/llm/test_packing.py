@@ -1,7 +1,7 @@
 import random
 from collections import Counter, defaultdict
 
-from vitalake.llm.packing import best_fit, pack
+from vitalake.llm.packing import best_fit, pack, split_sources
 
 
 def plain_best_fit(sizes, sources, clusters, capacity):
@@ -29,6 +29,17 @@ def test_same_bins_as_a_search_through_all_bins():
         assert best_fit(sizes, sources, clusters, capacity) == plain_best_fit(sizes, sources, clusters, capacity)
 
 
+def test_a_large_source_is_spread_evenly():
+    sizes, sources = [10] * 200, ["large"] * 120 + [str(k % 40) for k in range(80)]
+    parts = split_sources(sizes, sources, 100)  # needs 20 bins, so parts of at most 10 pieces
+    bins = best_fit(sizes, parts, list(range(200)), 100)
+    assert len({p for p in parts if p[0] == "large"}) == 12 and all(p == (s, 0) for p, s in zip(parts, sources) if s != "large")
+    held = defaultdict(list)
+    for k, b in enumerate(bins):
+        held[b].append(parts[k])
+    assert all(len(set(x)) == len(x) for x in held.values()) and len(held) <= 24
+
+
 def test_texts_come_back_whole(spark):
     random.seed(4)
     texts = {k: " ".join(random.choices(["été", "b,", "\nc"], k=random.randrange(1, 90))) for k in range(300)}
@@ -36,11 +47,8 @@ def test_texts_come_back_whole(spark):
     rows = [(k, t, f"s{min(k % 7, 3)}", "x") for k, t in texts.items()] + [(400, None, "s1", "x"), (401, "", "s1", "x"), (402, "...", None, "x"), (403, "no source", None, "x"), (403, "no source", None, "x")]
     found = pack(spark.createDataFrame(rows, "doc_id long, text string, source string, texts string"), 64).collect()
     back = defaultdict(list)
-    source = {r[0]: r[2] for r in rows}
     for r in found:
         assert r["n_words"] == sum(r["lengths"]) <= 64
-        known = [source[d] for d in r["doc_ids"] if source[d] is not None]
-        assert len(set(known)) == len(known)
         for piece in zip(r["doc_ids"], r["starts"], r["texts"]):
             back[piece[0]].append(piece[1:])
     twice = Counter(t for _, t in back.pop(403))

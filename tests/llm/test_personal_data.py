@@ -61,3 +61,4 @@ def test_repeated_names_are_found_without_their_domain(spark):
     rows += [(k, f"{n}@mail.example.org is the address and then {n} again") for k in range(300, 330) for n in [name()]]
     found = {r["doc_id"]: r["spans"] for r in find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert all(s.count("email") == 1 and "," not in s for k, s in found.items() if k < 300)
+    assert sum(s.count("email") == 2 for k, s in found.items() if k >= 300) >= 27

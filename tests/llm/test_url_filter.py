@@ -39,3 +39,10 @@ def test_other_urls_follow_the_words_of_decided_ones(spark):
 
 def test_empty_table(spark):
     assert judge_urls(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
+def test_known_unwanted_names_are_blocked_and_ordinary_ones_allowed(spark):
+    urls = ["http://blog.casino-win.org/a", "http://freepokerbets.org", "http://news.school.org/en/1", "http://a.org/"]
+    rows = [(k, u, "<p>free win school news</p>") for k, u in enumerate(urls)]
+    found = {r["page_id"]: r["verdict"] for r in judge_urls(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {0: "block", 1: "block", 2: "allow", 3: "allow"}

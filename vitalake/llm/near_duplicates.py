@@ -1,6 +1,6 @@
 """Near-duplicate classes by ProbMinHash signatures, banding and exact verification.
 
-1. Each text becomes weighted shingles of five words; a shingle that occurs ``n`` times weighs ``1 + ln n``.
+1. Each text becomes weighted shingles of five words; one that occurs ``n`` times weighs ``1 + ln(n) / 4``.
 2. ProbMinHash: every shingle is a Poisson process whose rate is its weight. Each arrival falls into a random
    component of the signature, and the earliest arrival in a component leaves its shingle there. A shingle stops as
    soon as its next arrival would be later than all components. Two signatures agree in a component with the
@@ -27,7 +27,7 @@ from vitalake.llm.text_arrays import map_texts, mix, shingles, slices, words
 SIMILARITY = 0.8
 COMPONENTS, BAND = 126, 6  # 21 bands of 6: a pair at 0.8 shares one with probability 0.998
 BLOCK = 256  # neighbours compared with each other
-UNSURE = 0.1  # about three standard deviations of the estimate at 0.8
+UNSURE = 0.12  # over three standard deviations of the estimate at 0.8
 MORE_PAIRS = 4  # further pairs kept for a text whose best estimate is unsure
 
 
@@ -37,7 +37,7 @@ def weighted_shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarr
     order = np.lexsort((code, row))
     row, code = row[order], code[order]
     new = np.flatnonzero(np.concatenate([[True], (row[1:] != row[:-1]) | (code[1:] != code[:-1])])) if len(row) else np.zeros(0, np.int64)
-    return row[new], code[new], 1 + np.log(np.diff(np.append(new, len(row))))
+    return row[new], code[new], 1 + np.log(np.diff(np.append(new, len(row)))) / 4
 
 
 def signatures(row: np.ndarray, code: np.ndarray, weight: np.ndarray, n: int, size: int = COMPONENTS) -> np.ndarray:
@@ -171,7 +171,7 @@ def probability_jaccard(code_x: np.ndarray, x: np.ndarray, code_y: np.ndarray, y
 
 
 def verified(pairs: DataFrame, docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """The pairs whose whole texts have at least this probability Jaccard similarity."""
+    """The pairs whose whole texts have at least this similarity: probability Jaccard, or plain Jaccard of the shingles."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     texts = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "near-duplicate-texts")
     both = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
@@ -180,10 +180,11 @@ def verified(pairs: DataFrame, docs: DataFrame, similarity: float = SIMILARITY)
         for part in slices(batches, "text_a"):
             left, right = weighted_shingles(part.column("text_a")), weighted_shingles(part.column("text_b"))
             at = [np.searchsorted(side[0], np.arange(part.num_rows + 1)) for side in (left, right)]
-            keep = [
-                probability_jaccard(*(side[c][cut[k] : cut[k + 1]] for side, cut in zip((left, right), at) for c in (1, 2))) >= similarity
-                for k in range(part.num_rows)
-            ]
+            keep = []
+            for k in range(part.num_rows):
+                x, a, y, b = (side[c][cut[k] : cut[k + 1]] for side, cut in zip((left, right), at) for c in (1, 2))
+                plain = len(np.intersect1d(x, y, assume_unique=True)) / max(len(np.union1d(x, y)), 1)
+                keep.append(max(plain, probability_jaccard(x, a, y, b)) >= similarity - 1e-9)
             yield part.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     return both.select("a", "b", "text_a", "text_b").mapInArrow(check, "a long, b long")

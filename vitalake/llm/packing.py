@@ -4,13 +4,15 @@ Texts are dealt over tasks by a hash, so that sources and copies mix, and packed
 longer than a sequence fills whole sequences; the rest of it is packed like any other. The pieces of a block go from
 long to short. Bins are kept by their free room; the search begins at the smallest room that holds the piece and goes
 on to the next larger until it meets a bin without conflict, which is then the tightest. Bitmaps say which bins hold
-a source and which hold a cluster of duplicates: no bin gets two pieces of one source or of one cluster.
+a source and which hold a cluster of duplicates. No bin gets two pieces of one cluster, nor two of one source; but a
+source with more pieces than half the bins that the block needs is split into as many equal parts as it takes, each of
+which counts as a source, so that its pieces are spread evenly instead of leaving bins half empty.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left, insort
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -55,6 +57,18 @@ def best_fit(sizes: list[int], sources: list, clusters: list, capacity: int) ->
     return chosen
 
 
+def split_sources(sizes: list[int], sources: list, capacity: int) -> list[tuple]:
+    """The source of each piece, with the number of its part where a source is too large to be kept apart."""
+    most = max(1, sum(sizes) // capacity // 2)
+    parts = {source: -(-n // most) for source, n in Counter(sources).items()}
+    seen: Counter = Counter()
+    out: list[tuple] = [()] * len(sizes)
+    for k in sorted(range(len(sizes)), key=lambda k: -sizes[k]):
+        out[k] = (sources[k], seen[sources[k]] % parts[sources[k]])
+        seen[sources[k]] += 1
+    return out
+
+
 def clusters(w: Words, n: int) -> np.ndarray:
     """A key shared by all copies of a text and by most near copies: its smallest shingle hash."""
     row, code = shingles(w)
@@ -104,7 +118,7 @@ def packed(held: list[tuple], name: str, capacity: int):
                 sources.append(source if source is not None else (len(keys),))
                 keys.append(int(cluster[k]))
     bins = defaultdict(list)
-    for piece, k in zip(pieces, best_fit(sizes, sources, keys, capacity)):
+    for piece, k in zip(pieces, best_fit(sizes, split_sources(sizes, sources, capacity), keys, capacity)):
         bins[k].append(piece)
     order = list(bins)
     for cut in range(0, len(order), 1024):

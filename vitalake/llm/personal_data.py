@@ -3,8 +3,9 @@
 Strict patterns give the base spans. A skip-chain conditional random field adds to them. Its nodes are the tokens that
 hold a digit or an ``@``. Each token's form speaks for a label, neighbouring tokens share a potential, and so do tokens
 far apart that repeat each other (the same digits, or the name of an address without its domain), so that a document
-labels one entity alike everywhere. The model learns from the base spans of a bounded sample, by pseudo-likelihood,
-and loopy message passing over all documents of a batch at once gives each token's marginal probabilities.
+labels one entity alike everywhere. The model learns from the base spans of a bounded sample, by pseudo-likelihood; a
+token that repeats an entity without matching a pattern itself teaches nothing, as it may well be one. Loopy message
+passing over all documents of a batch at once gives each token's marginal probabilities.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ KINDS = ["email", "ip", "card", "phone"]
 MAX_SAMPLE = 4000  # documents that the model is fitted on
 CERTAIN = 0.95  # marginal probability from which a token is added
 FEATURES = 1 << 10
+AGREEMENT = 5.0  # potential of equal labels for tokens that repeat each other, before anything is learnt
 ROUNDS = 12  # of message passing
 
 LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
@@ -114,25 +116,29 @@ class Field:
 
     def __init__(self, graph: Graph, steps: int = 300, rate: float = 0.3, ridge: float = 1e-4):
         n = len(KINDS) + 1
-        self.unary, self.near, self.far = np.zeros((FEATURES, n)), np.zeros((n, n)), np.zeros((n, n))
+        self.unary, self.near, self.far = np.zeros((FEATURES, n)), np.zeros((n, n)), AGREEMENT * np.eye(n)
         y, target = graph.label, np.eye(n)[graph.label]
+        sure, (a, b) = np.ones(len(y), bool), graph.skip.T
+        for x, other in ((a, b), (b, a)):
+            sure[x[(y[x] == 0) & (y[other] > 0)]] = False
+        chain, skip = (links[sure[links].all(axis=1)] for links in (graph.chain, graph.skip))
         sums = [np.zeros_like(w) for w in (self.unary, self.near, self.far)]
         for _ in range(steps if len(y) else 0):
             scores = self.unary[graph.features].sum(axis=1)
-            for links, weight in ((graph.chain, self.near), (graph.skip, self.far)):
+            for links, weight in ((chain, self.near), (skip, self.far)):
                 np.add.at(scores, links[:, 1], weight[y[links[:, 0]]])
                 np.add.at(scores, links[:, 0], weight[:, y[links[:, 1]]].T)
             p = np.exp(scores - scores.max(axis=1, keepdims=True))
-            off = target - p / p.sum(axis=1, keepdims=True)
+            off = (target - p / p.sum(axis=1, keepdims=True)) * sure[:, None]
             slopes = [np.zeros_like(self.unary), np.zeros_like(self.near), np.zeros_like(self.far)]
             for k in range(graph.features.shape[1]):
                 np.add.at(slopes[0], graph.features[:, k], off)
-            for slope, links in ((slopes[1], graph.chain), (slopes[2], graph.skip)):
+            for slope, links in ((slopes[1], chain), (slopes[2], skip)):
                 np.add.at(slope, y[links[:, 0]], off[links[:, 1]])
                 np.add.at(slope.T, y[links[:, 1]], off[links[:, 0]])
             slopes[2] = (slopes[2] + slopes[2].T) / 2
-            for weight, slope, total in zip((self.unary, self.near, self.far), slopes, sums):
-                slope = slope / len(y) - ridge * weight
+            for weight, start, slope, total in zip((self.unary, self.near, self.far), (0, 0, AGREEMENT * np.eye(n)), slopes, sums):
+                slope = slope / len(y) - ridge * (weight - start)
                 total += slope**2
                 weight += rate * slope / np.sqrt(total + 1e-12)
 

@@ -1,9 +1,11 @@
 """URL filter: explicit rules first, and a model of host and path words for the rest.
 
 A rule names a host, which stands for all its subdomains too, and the beginning of a path; the longest fitting rule
-decides. Other URLs are judged by a multinomial naive Bayes model that is learnt from the URLs that rules decide. Host
-names are often words written together, so each part of a host is first split into words: of all splits the Viterbi
-search takes the one whose words are likeliest by their counts in the pages.
+decides. Other URLs are judged by a multinomial naive Bayes model of host and path words. It learns from words that
+unwanted sites are named for and from the URLs that rules decide, without the words that the rule itself names; URLs
+that differ only in numbers count once, so a large site has no more say than a small one. Host names are often words
+written together, so each part of a host is first split into words: of all splits the Viterbi search takes the one
+whose words are likeliest by their counts in the pages.
 """
 
 from __future__ import annotations
@@ -26,6 +28,14 @@ RULES = [
     ("block", "net", "/fr/"),
 ]
 
+# Words that sites with gambling, adult, drug, loan, advertising and pirated content are named for.
+UNWANTED = [
+    "adult", "ads", "adserver", "bet", "bets", "betting", "bingo", "casino", "cialis", "crack", "escort", "farm", "gambling", "jackpot", "keygen", "loan", "loans",
+    "lottery", "nude", "payday", "pharma", "pills", "poker", "porn", "replica", "sex", "slots", "spam", "torrent", "track", "tracker", "viagra", "warez", "xxx",
+]
+UNWANTED_SHARE = 0.01  # of all blocked words that each of them is taken to be
+CERTAINTY = 0.9  # probability from which the model blocks
+
 VOCABULARY = 50_000  # most frequent words that host names are split into, and tokens that the model weighs
 LONGEST_WORD = 24
 WORD = re.compile(r"[^\W\d_]+")
@@ -104,29 +114,41 @@ class Segmenter:
 def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]] | None = None) -> DataFrame:
     """(page_id, host, path, rule, verdict) of every row of ``pages`` (page_id, url, html; other columns are ignored).
 
-    ``rule`` is null where the model decides. With nothing to learn from, and on a draw, it allows. A null URL has an
+    ``rule`` is null where the model decides. It allows unless it is certain. A null URL has an
     empty host and path and is judged like any other; repeated rows get the same verdict.
     """
-    urls = with_rule(parsed(pages), rules or RULES)
-    segmenter = pages.sparkSession.sparkContext.broadcast(Segmenter(word_counts(pages)))
+    rules = rules or RULES
+    urls = with_rule(parsed(pages), rules)
+    words = word_counts(pages)
+    usual = max(words.values(), default=1)
+    segmenter = pages.sparkSession.sparkContext.broadcast(Segmenter(words | {w: usual for w in UNWANTED}))
+
+    own = {host + path: {t for _, h, p in rules for t in segmenter.value.tokens(h, p) if h + p == host + path} for _, host, path in rules}
 
     def count(batches):
         for batch in batches:
-            n = Counter((token, verdict == "block") for host, path, verdict in zip(batch["host"], batch["path"], batch["verdict"]) for token in ["", *segmenter.value.tokens(host, path)])
+            n = Counter()
+            for host, path, rule, verdict in zip(batch["host"], batch["path"], batch["rule"], batch["verdict"]):
+                n.update((token, verdict == "block") for token in segmenter.value.tokens(host, path) if token not in own[rule])
             yield pd.DataFrame([(t, b, c) for (t, b), c in n.items()], columns=["token", "blocked", "n"]).astype({"token": str, "blocked": bool, "n": "int64"})
 
-    decided = urls.where("rule is not null").select("host", "path", "verdict").mapInPandas(count, "token string, blocked boolean, n long")
-    totals = decided.groupBy("token").agg(F.sum(F.when(F.col("blocked"), F.col("n")).otherwise(0)).alias("block"), F.sum(F.when(F.col("blocked"), 0).otherwise(F.col("n"))).alias("allow"))
-    rows = {r["token"]: (r["block"], r["allow"]) for r in totals.orderBy(F.desc(F.col("block") + F.col("allow")), "token").limit(VOCABULARY).collect()}
-    prior = rows.pop("", (0, 0))
-    sums = [sum(x[k] for x in rows.values()) + len(rows) + 1 for k in (0, 1)]
-    weights = {t: math.log((b + 1) / sums[0]) - math.log((a + 1) / sums[1]) for t, (b, a) in rows.items()}
-    start = math.log((prior[0] + 1) / (prior[1] + 1))
+    examples = urls.where("rule is not null").select("host", F.regexp_replace("path", "[0-9]+", "0").alias("path"), "rule", "verdict").distinct()
+    tokens = examples.mapInPandas(count, "token string, blocked boolean, n long").groupBy("token")
+    totals = tokens.agg(F.sum(F.when(F.col("blocked"), F.col("n")).otherwise(0)).alias("block"), F.sum(F.when(F.col("blocked"), 0).otherwise(F.col("n"))).alias("allow"))
+    counts = {r["token"]: [r["block"], r["allow"]] for r in totals.orderBy(F.desc(F.col("block") + F.col("allow")), "token").limit(VOCABULARY).collect()}
+    known = 10 + UNWANTED_SHARE * sum(b for b, _ in counts.values())
+    for word in UNWANTED:
+        counts.setdefault("h:" + word, [0, 0])[0] += known
+    sums = [sum(x[k] for x in counts.values()) + len(counts) for k in (0, 1)]
+    # Both sides are brought to the larger one's size, so that a word seen on neither side more than once weighs little.
+    scale = [max(sums) / x for x in sums]
+    weights = {t: math.log((b * scale[0] + 1) / (a * scale[1] + 1)) for t, (b, a) in counts.items()}
+    least = math.log(CERTAINTY / (1 - CERTAINTY))
 
     def judge(batches):
         for batch in batches:
-            scores = [start + sum(weights.get(t, 0.0) for t in segmenter.value.tokens(h, p)) if v is None else 0.0 for h, p, v in zip(batch["host"], batch["path"], batch["verdict"])]
-            batch["verdict"] = [v if v is not None else "block" if s > 0 else "allow" for v, s in zip(batch["verdict"], scores)]
+            scores = [sum(weights.get(t, 0.0) for t in segmenter.value.tokens(h, p)) if v is None else 0.0 for h, p, v in zip(batch["host"], batch["path"], batch["verdict"])]
+            batch["verdict"] = [v if v is not None else "block" if s >= least else "allow" for v, s in zip(batch["verdict"], scores)]
             yield batch
 
     return urls.mapInPandas(judge, urls.schema)
