@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitalake.llm.tables import stored
+from vitalake.llm.tables import IdFilter, stored
 from vitalake.llm.text_arrays import map_texts, mix, shingles, slices, words
 
 SIMILARITY = 0.8
@@ -172,8 +172,9 @@ def probability_jaccard(code_x: np.ndarray, x: np.ndarray, code_y: np.ndarray, y
 
 def verified(pairs: DataFrame, docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """The pairs whose whole texts have at least this similarity: probability Jaccard, or plain Jaccard of the shingles."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "near-duplicate-texts")
+    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "near-duplicate-ids")
+    possible = IdFilter(wanted).rows(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"))
+    texts = stored(possible.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "near-duplicate-texts")
     both = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
 
     def check(batches):
@@ -229,7 +230,9 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
 def without_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """The rows of ``docs``, with all their columns, that come first in their class; a repeated row stays once."""
     classes = stored(near_duplicate_classes(docs, similarity).select("doc_id", "class_id"), "near-duplicate-classes")
-    kept = docs.join(stored(classes.where("doc_id <> class_id").select("doc_id").distinct(), "near-duplicates"), "doc_id", "left_anti").select(docs.columns)
+    later = stored(classes.where("doc_id <> class_id").select("doc_id").distinct(), "near-duplicates")
+    ids = IdFilter(later)
+    kept = ids.rows(docs, inside=False).unionByName(ids.rows(docs).join(later, "doc_id", "left_anti").select(docs.columns))
     repeated = classes.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
     if not repeated.head(1):
         return kept
