@@ -130,12 +130,12 @@ def leaks(batch: pa.RecordBatch, benchmark: Benchmark, similarity: float) -> lis
     return [(row, benchmark.ids[item], *rest) for row, item, *rest in kept]
 
 
-def benchmarks(items: DataFrame) -> list:
-    """The index of all items, in broadcast parts of about BENCHMARK_BYTES of text."""
+def benchmarks(items: DataFrame) -> list[Benchmark]:
+    """The index of all items, in parts of about BENCHMARK_BYTES of text."""
     items = items.where("text is not null and item_id is not null").select(F.col("item_id").cast("long").alias("item_id"), "text").distinct()
     parts = 1 + (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BENCHMARK_BYTES
     part = lambda k: items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == k).collect()
-    return [items.sparkSession.sparkContext.broadcast(Benchmark(sorted((r["item_id"], r["text"]) for r in part(k)))) for k in range(parts)]
+    return [Benchmark(sorted((r["item_id"], r["text"]) for r in part(k))) for k in range(parts)]
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -148,9 +148,9 @@ def find_leaks(docs: DataFrame, items: DataFrame, similarity: float = SIMILARITY
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     schema = "doc_id long, item_id long, first_word long, n_words long, similarity double"
 
-    def scan(benchmark) -> DataFrame:
+    def scan(benchmark: Benchmark) -> DataFrame:
         def run(batch: pa.RecordBatch) -> pa.RecordBatch | None:
-            if not (rows := leaks(batch, benchmark.value, similarity)):
+            if not (rows := leaks(batch, benchmark, similarity)):
                 return None
             columns = [pa.array([r[c] for r in rows]) for c in range(5)]
             return pa.RecordBatch.from_arrays([batch.column("doc_id").take(columns[0]), *columns[1:]], names=[x.split()[0] for x in schema.split(", ")])
@@ -163,10 +163,10 @@ def find_leaks(docs: DataFrame, items: DataFrame, similarity: float = SIMILARITY
 def without_leaks(docs: DataFrame, items: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """The rows of ``docs``, with all their columns, whose text holds no passage that matches an item."""
 
-    def clean(benchmark):
+    def clean(benchmark: Benchmark):
         def run(batch: pa.RecordBatch) -> pa.RecordBatch:
             keep = np.ones(batch.num_rows, bool)
-            keep[[row for row, *_ in leaks(batch, benchmark.value, similarity)]] = False
+            keep[[row for row, *_ in leaks(batch, benchmark, similarity)]] = False
             return batch.filter(pa.array(keep))
 
         return run

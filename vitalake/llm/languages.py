@@ -86,14 +86,13 @@ def predict_languages(docs: DataFrame, training: Column) -> DataFrame:
     if known:
         present = np.unpackbits(np.frombuffer(b"".join(r[2] for r in known), np.uint8).reshape(len(known), -1), axis=1).astype(np.float32)
         model = Classifier(present, [r[1] for r in known])
-    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def predict(batch: pa.RecordBatch) -> pa.RecordBatch:
         readable = batch.column("readable").to_numpy(zero_copy_only=False)
         names, scores = [UNKNOWN] * batch.num_rows, np.zeros(batch.num_rows)
-        if shared.value:
-            best, found = shared.value.predict(batch.column("text"))
-            names = [shared.value.languages[k] if r else UNKNOWN for k, r in zip(best, readable)]
+        if model:
+            best, found = model.predict(batch.column("text"))
+            names = [model.languages[k] if r else UNKNOWN for k, r in zip(best, readable)]
             scores = np.where(readable, found, 0.0)
         return pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("held_out"), pa.array(names, pa.string()), pa.array(scores)], names=["doc_id", "held_out", "lang_pred", "score"])
 

@@ -207,11 +207,11 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     ``kind:start:end`` in characters from 0, the end exclusive, ordered by kind and start. A null text is empty.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    field = docs.sparkSession.sparkContext.broadcast(fitted(docs))
+    field = fitted(docs)
 
     def find(batch: pa.RecordBatch) -> pa.RecordBatch:
         rows = readable(batch.column("text"))
-        base, more = all_spans(batch.column("text").take(pa.array(rows)).to_pylist(), field.value)
+        base, more = all_spans(batch.column("text").take(pa.array(rows)).to_pylist(), field)
         counts = np.zeros((len(KINDS), batch.num_rows), np.int64)
         hashes, spans = [sha256(b"").hexdigest()] * batch.num_rows, [""] * batch.num_rows
         for row, found, added in zip(rows, base, more):
@@ -228,12 +228,12 @@ def redact(docs: DataFrame) -> DataFrame:
 
     All rows and columns stay as they are but for ``text``.
     """
-    field = docs.sparkSession.sparkContext.broadcast(fitted(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")))
+    field = fitted(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"))
 
     def replace(batch: pa.RecordBatch) -> pa.RecordBatch:
         texts, rows = batch.column("text"), readable(batch.column("text"))
         changed = texts.to_pylist()
-        for row, found, added in zip(rows, *all_spans([changed[r] for r in rows], field.value)):
+        for row, found, added in zip(rows, *all_spans([changed[r] for r in rows], field)):
             parts, at = [], 0
             for start, end, kind in sorted((s, e, kind) for kind, s, e in found + added):
                 if start >= at:

@@ -121,15 +121,15 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]] | None = None
     urls = with_rule(parsed(pages), rules)
     words = word_counts(pages)
     usual = max(words.values(), default=1)
-    segmenter = pages.sparkSession.sparkContext.broadcast(Segmenter(words | {w: usual for w in UNWANTED}))
+    segmenter = Segmenter(words | {w: usual for w in UNWANTED})
 
-    own = {host + path: {t for _, h, p in rules for t in segmenter.value.tokens(h, p) if h + p == host + path} for _, host, path in rules}
+    own = {host + path: {t for _, h, p in rules for t in segmenter.tokens(h, p) if h + p == host + path} for _, host, path in rules}
 
     def count(batches):
         for batch in batches:
             n = Counter()
             for host, path, rule, verdict in zip(batch["host"], batch["path"], batch["rule"], batch["verdict"]):
-                n.update((token, verdict == "block") for token in segmenter.value.tokens(host, path) if token not in own[rule])
+                n.update((token, verdict == "block") for token in segmenter.tokens(host, path) if token not in own[rule])
             yield pd.DataFrame([(t, b, c) for (t, b), c in n.items()], columns=["token", "blocked", "n"]).astype({"token": str, "blocked": bool, "n": "int64"})
 
     examples = urls.where("rule is not null").select("host", F.regexp_replace("path", "[0-9]+", "0").alias("path"), "rule", "verdict").distinct()
@@ -147,7 +147,7 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]] | None = None
 
     def judge(batches):
         for batch in batches:
-            scores = [sum(weights.get(t, 0.0) for t in segmenter.value.tokens(h, p)) if v is None else 0.0 for h, p, v in zip(batch["host"], batch["path"], batch["verdict"])]
+            scores = [sum(weights.get(t, 0.0) for t in segmenter.tokens(h, p)) if v is None else 0.0 for h, p, v in zip(batch["host"], batch["path"], batch["verdict"])]
             batch["verdict"] = [v if v is not None else "block" if s >= least else "allow" for v, s in zip(batch["verdict"], scores)]
             yield batch
 
