@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from vitalake.functions import record_walk
 from vitalake.functions.record_walk import NODE_SCHEMA, TIME_SCHEMA, nodes_of_batches, times_of_batches
+from vitalake.functions.text import fold_case
 from vitalake.functions.times import iso_date_midnight, iso_instant, offset_minutes
 from vitalake.runtime import ship_module
 
@@ -139,14 +140,12 @@ def search_text(elements: DataFrame, terms: list[str]) -> DataFrame:
     are exploded and matched against the (small, literal) term list; the
     per-composition check is a grouped count of distinct matched terms.
     """
-    wanted = sorted({t.casefold() for t in terms if t and t.strip()})
+    wanted = [t.strip() for t in terms if t and t.strip()]
     if not wanted:
         return elements.sparkSession.createDataFrame([], "uid string, ehr_id string, template_id string, matched_elements bigint")
     texts = elements.where(F.col("value_type").isin("DV_TEXT", "DV_CODED_TEXT") & F.col("text").isNotNull())
-    # lower() folds case for the letters that appear in words; casefold-only
-    # expansions (such as the German sharp s) are matched by also lower-casing terms.
-    words = F.regexp_extract_all(F.lower(F.col("text")), F.lit(r"[\p{L}\p{N}]+"), 0)
-    term_arr = F.array(*[F.lit(t) for t in wanted])
+    words = F.regexp_extract_all(fold_case(F.col("text")), F.lit(r"[\p{L}\p{N}]+"), 0)
+    term_arr = F.array_distinct(F.array(*[fold_case(F.lit(t)) for t in wanted]))
     hits = texts.select(
         "uid", "ehr_id", "template_id", "instance_path",
         F.explode(F.array_intersect(F.array_distinct(words), term_arr)).alias("term"),
@@ -155,4 +154,4 @@ def search_text(elements: DataFrame, terms: list[str]) -> DataFrame:
         F.count_distinct("instance_path").alias("matched_elements"),
         F.count_distinct("term").alias("n_terms"),
     )
-    return per.where(F.col("n_terms") == len(wanted)).select("uid", "ehr_id", "template_id", "matched_elements")
+    return per.where(F.col("n_terms") == F.size(term_arr)).select("uid", "ehr_id", "template_id", "matched_elements")

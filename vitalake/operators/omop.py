@@ -19,7 +19,6 @@ from vitalake.functions.identifiers import stable_id
 from vitalake.functions.times import iso_instant, utc_date
 from vitalake.operators.records import RecordSet
 from vitalake.operators.vocabulary_ops import concepts_for, map_to_standard
-from vitalake.runtime import broadcast_if_small
 from vitalake.sources.vocabulary import Vocabulary
 
 TYPE_FROM_RECORD = 301
@@ -61,7 +60,7 @@ class OmopMapper:
     # --- shared pieces ---------------------------------------------------
     @cached_property
     def small_rules(self) -> DataFrame:
-        return broadcast_if_small(self.rules)
+        return self.rules
 
     @cached_property
     def matched(self) -> DataFrame:
@@ -104,7 +103,7 @@ class OmopMapper:
         return u.groupBy(F.col("concept_code").alias("units")).agg(F.min("concept_id").alias("unit_concept_id"))
 
     def with_unit(self, df: DataFrame, units_col: str = "units") -> DataFrame:
-        u = broadcast_if_small(self.units).withColumnRenamed("units", units_col)
+        u = self.units.withColumnRenamed("units", units_col)
         return df.join(u, units_col, "left").withColumn("unit_concept_id", F.coalesce("unit_concept_id", F.lit(0).cast("bigint")))
 
     def starts(self) -> DataFrame:
@@ -139,13 +138,10 @@ class OmopMapper:
             F.dayofmonth(bd).cast("int").alias("day_of_birth"),
         )
 
-    def _persons(self) -> DataFrame:
-        return self.records.ehrs.select("ehr_id", person_id(F.col("ehr_id")).alias("person_id"))
-
     @cached_property
     def measurement(self) -> DataFrame:
         f = self.with_standard(self.concept_facts("measurement_concept_id"))
-        f = f.join(self.starts().select("uid", "start_time"), "uid").join(self._persons(), "ehr_id")
+        f = f.join(self.starts().select("uid", "start_time"), "uid").withColumn("person_id", person_id(F.col("ehr_id")))
         f = self.with_unit(f)
         return f.select(
             stable_id(F.lit("measurement"), F.col("uid"), F.col("instance_path"), F.col("standard_concept_id")).alias("measurement_id"),
@@ -162,7 +158,7 @@ class OmopMapper:
     @cached_property
     def observation(self) -> DataFrame:
         f = self.with_standard(self.concept_facts("observation_concept_id"))
-        f = f.join(self.starts().select("uid", "start_time"), "uid").join(self._persons(), "ehr_id")
+        f = f.join(self.starts().select("uid", "start_time"), "uid").withColumn("person_id", person_id(F.col("ehr_id")))
         return f.select(
             stable_id(F.lit("observation"), F.col("uid"), F.col("instance_path"), F.col("standard_concept_id")).alias("observation_id"),
             "uid", "instance_path", "person_id",
@@ -176,7 +172,7 @@ class OmopMapper:
 
     def _entry_table(self, table: str, concept_field: str) -> DataFrame:
         f = self.with_standard(self.concept_facts(concept_field).where(F.col("target_table") == table))
-        return f.join(self.starts().select("uid", "start_time"), "uid").join(self._persons(), "ehr_id")
+        return f.join(self.starts().select("uid", "start_time"), "uid").withColumn("person_id", person_id(F.col("ehr_id")))
 
     @cached_property
     def condition_occurrence(self) -> DataFrame:
@@ -242,7 +238,7 @@ class OmopMapper:
     @cached_property
     def specimen(self) -> DataFrame:
         f = self.with_standard(self.concept_facts("specimen_concept_id").where(F.col("target_table") == "specimen"))
-        f = f.join(self._persons(), "ehr_id")
+        f = f.withColumn("person_id", person_id(F.col("ehr_id")))
         key = ["uid", "event_path"]
         m = self.matched.where(F.col("target_table") == "specimen")
         dt = m.where(F.col("target_field") == "specimen_datetime").groupBy(*key).agg(F.max("datetime").alias("specimen_dt"))
@@ -250,7 +246,7 @@ class OmopMapper:
             F.max_by(F.struct("magnitude", "units"), F.col("instance_path")).alias("q")
         )
         f = f.join(dt, key, "left").join(q, key, "left").withColumn("q_units", F.col("q.units"))
-        u = broadcast_if_small(self.units).withColumnRenamed("units", "q_units").withColumnRenamed("unit_concept_id", "q_unit")
+        u = self.units.withColumnRenamed("units", "q_units").withColumnRenamed("unit_concept_id", "q_unit")
         f = f.join(u, "q_units", "left")
         return f.select(
             stable_id(F.lit("specimen"), F.col("uid"), F.col("event_path"), F.col("standard_concept_id")).alias("specimen_id"),
@@ -341,7 +337,7 @@ def omop_to_openehr(measurement: DataFrame, person: DataFrame, concept: DataFram
     keys = concept.where((F.col("vocabulary_id") == vocabulary_id) & F.col("concept_code").isin(*BP_SOURCE_CODES)).select(
         F.col("concept_id").alias("measurement_source_concept_id"), F.col("concept_code").alias("slot")
     )
-    m = measurement.join(broadcast_if_small(keys), "measurement_source_concept_id")
+    m = measurement.join(keys, "measurement_source_concept_id")
     m = m.join(person.select("person_id", F.col("person_source_value").alias("ehr_id")), "person_id")
     g = m.groupBy("ehr_id", F.col("measurement_datetime").alias("event_time")).agg(
         *[F.max(F.when(F.col("slot") == code, F.col("value_as_number"))).alias(name) for code, name in BP_SOURCE_CODES.items()]

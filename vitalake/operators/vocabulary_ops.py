@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitalake.functions.times import utc_date
-from vitalake.runtime import broadcast_if_small, shared_dir
+from vitalake.functions.text import fold_case
+from vitalake.runtime import shared_dir
 from vitalake.sources.vocabulary import VOCABULARY_TABLES, Vocabulary
 
 LOCAL_TERMINOLOGIES = ("local", "openehr")
@@ -31,7 +32,7 @@ def used_codes(elements: DataFrame, current: DataFrame) -> DataFrame:
 
 def concepts_for(concept: DataFrame, keys: DataFrame, vocab_col: str = "terminology", code_col: str = "code") -> DataFrame:
     """Concept rows whose (vocabulary_id, concept_code) occur in ``keys`` (vocabulary reduced first)."""
-    k = broadcast_if_small(keys.select(F.col(vocab_col).alias("vocabulary_id"), F.col(code_col).alias("concept_code")).distinct())
+    k = keys.select(F.col(vocab_col).alias("vocabulary_id"), F.col(code_col).alias("concept_code")).distinct()
     return concept.join(k, ["vocabulary_id", "concept_code"], "left_semi")
 
 
@@ -70,7 +71,7 @@ def map_to_standard(sources: DataFrame, concept_relationship: DataFrame, concept
     ``sources`` has ``source_concept_id``. Several targets fan out to several rows.
     """
     src = sources.select("source_concept_id").where(F.col("source_concept_id").isNotNull()).distinct()
-    small_src = broadcast_if_small(src)
+    small_src = src
     edges = maps_to_edges(concept_relationship).join(small_src, "source_concept_id", "left_semi")
     mapped = src.join(edges, "source_concept_id", "left")
     std = concept.join(small_src.withColumnRenamed("source_concept_id", "concept_id"), "concept_id", "left_semi").select(
@@ -92,7 +93,7 @@ def default_condition_seeds(concept: DataFrame) -> DataFrame:
 
 def expand_descendants(seeds: DataFrame, concept_ancestor: DataFrame) -> DataFrame:
     """All (seed, descendant) pairs of the precomputed ancestor table, seeds joined as the small side."""
-    s = broadcast_if_small(seeds.select("seed_concept_id").distinct())
+    s = seeds.select("seed_concept_id").distinct()
     a = concept_ancestor.select(
         F.col("ancestor_concept_id").alias("seed_concept_id"), "descendant_concept_id", "min_levels_of_separation"
     )
@@ -103,7 +104,7 @@ def expand_descendants(seeds: DataFrame, concept_ancestor: DataFrame) -> DataFra
 
 def name_key(c: Column) -> Column:
     """Trimmed, inner white space collapsed to one space, case-folded name."""
-    return F.lower(F.regexp_replace(F.regexp_replace(c, r"^\s+|\s+$", ""), r"\s+", " "))
+    return fold_case(F.regexp_replace(F.regexp_replace(c, r"^\s+|\s+$", ""), r"\s+", " "))
 
 
 def synonym_index(concept_synonym: DataFrame, concept: DataFrame) -> DataFrame:
@@ -136,7 +137,8 @@ def drug_ingredients(exposures: DataFrame, drug_strength: DataFrame, carry: tupl
     j = e.join(ds, "drug_concept_id").where(F.col("start_date").between(F.col("valid_start_date"), F.col("valid_end_date")))
     ratio = F.when(
         F.col("denominator_value").isNotNull() & (F.col("denominator_value") != 0),
-        F.try_divide(F.col("numerator_value"), F.col("denominator_value")),
+        # Narrower operands leave the quotient twelve and more decimal places.
+        F.try_divide(F.col("numerator_value").try_cast("decimal(22,8)"), F.col("denominator_value").try_cast("decimal(22,8)")),
     )
     strength = F.coalesce(F.col("amount_value"), ratio).cast("decimal(38,12)")
     unit = F.coalesce(F.col("amount_unit_concept_id"), F.col("numerator_unit_concept_id"))
@@ -205,7 +207,7 @@ def find_duplicate_keys(vocab: Vocabulary, keys: dict[str, list[str]] = PRIMARY_
     return out.groupBy("table_name", "key_text").agg(F.sum("occurrences").cast("bigint").alias("occurrences"), F.max("has_null").alias("has_null"))
 
 
-def rebuild_concept_ancestor(vocab: Vocabulary, max_iterations: int = 10_000) -> DataFrame:
+def rebuild_concept_ancestor(vocab: Vocabulary) -> DataFrame:
     """Ancestor closure of valid 'Is a' edges between standard concepts, compared with the shipped table.
 
     Paths are extended one edge per iteration (a frontier of (ancestor,
@@ -229,7 +231,7 @@ def rebuild_concept_ancestor(vocab: Vocabulary, max_iterations: int = 10_000) ->
     frontier = edges.select(F.col("parent").alias("ancestor"), F.col("child").alias("descendant"), F.lit(1).alias("length"))
     frontier = frontier.checkpoint()
     levels = [frontier]
-    for _ in range(max_iterations):
+    while True:
         nxt = (
             frontier.join(edges.withColumnRenamed("parent", "descendant"), "descendant")
             .select("ancestor", F.col("child").alias("descendant"), (F.col("length") + 1).alias("length"))
@@ -238,10 +240,10 @@ def rebuild_concept_ancestor(vocab: Vocabulary, max_iterations: int = 10_000) ->
         )
         if nxt.isEmpty():
             break
+        if not nxt.where("ancestor = descendant").isEmpty():
+            raise ValueError("the 'Is a' relationships have a cycle, so levels of separation are not defined")
         levels.append(nxt)
         frontier = nxt
-    else:
-        raise RuntimeError("ancestor closure did not converge: the 'Is a' graph has a cycle")
     paths = reduce(DataFrame.unionByName, levels)
     closure = paths.groupBy("ancestor", "descendant").agg(F.min("length").alias("min_levels"), F.max("length").alias("max_levels"))
     selfs = std.select(F.col("concept_id").alias("ancestor"), F.col("concept_id").alias("descendant"), F.lit(0).alias("min_levels"), F.lit(0).alias("max_levels"))
@@ -265,7 +267,3 @@ def rebuild_concept_ancestor(vocab: Vocabulary, max_iterations: int = 10_000) ->
 def format_thousands(c: Column) -> Column:
     """An integer written with a comma every three digits ('1,234,567', '0')."""
     return F.regexp_replace(F.format_number(c, 0), r"\.0*$", "")
-
-
-def vocabulary_table_names() -> list[str]:
-    return list(VOCABULARY_TABLES)

@@ -128,24 +128,14 @@ def export_order(df: DataFrame) -> list:
     return [F.col("start_time").asc_nulls_last(), F.col("uid").asc()]
 
 
-TOP_K_MAX = 100_000
-
-
 def page_compositions(spark: SparkSession, root: str, limit: int = 5000, offset: int = 0) -> DataFrame:
     """One page in export order (start time ascending, NULLs last, then uid).
 
-    Early pages are a top-k of offset+limit rows (TakeOrderedAndProject), numbered
-    within that bounded set; deep pages use distributed global positions.
+    Positions are counted over sorted ranges, so any page costs the same and no task orders all rows.
     """
     from vitalake.operators.paging import global_positions
 
-    rows = contains(RecordSet.from_root(spark, root)).select("ehr_id", "uid", "start_time")
-    if offset + limit <= TOP_K_MAX:
-        page = rows.orderBy(*export_order(rows)).limit(offset + limit)
-        w = Window.orderBy(*export_order(rows))
-        numbered = page.withColumn("position", F.row_number().over(w).cast("bigint"))
-    else:
-        numbered = global_positions(rows, "start_time", "uid")
+    numbered = global_positions(contains(RecordSet.from_root(spark, root)).select("ehr_id", "uid", "start_time"), "start_time", "uid")
     return numbered.where((F.col("position") > offset) & (F.col("position") <= offset + limit)).select(
         "position", "ehr_id", "uid", "start_time"
     )

@@ -108,12 +108,12 @@ def apply_assumed_values(spark: SparkSession, root: str) -> DataFrame:
 def decode_terms(spark: SparkSession, root: str) -> DataFrame:
     """Template labels of each element's node id and, for local codes, of its code (own archetype only)."""
     rs, ts = _setup(spark, root)
-    terms = ts.small("terms").select("template_id", "archetype_id", "code", "label").dropDuplicates(["template_id", "archetype_id", "code"])
+    terms = ts.terms.select("template_id", "archetype_id", "code", "label").dropDuplicates(["template_id", "archetype_id", "code"])
     nl = terms.select("template_id", "archetype_id", F.col("code").alias("node_id"), F.col("label").alias("node_label"))
     cl = terms.select("template_id", "archetype_id", F.col("code").alias("_local_code"), F.col("label").alias("code_label"))
     e = rs.elements.withColumn("_local_code", F.when(F.col("terminology") == "local", F.col("code")))
-    j = e.join(ts.like("terms", nl), ["template_id", "archetype_id", "node_id"], "left").join(
-        ts.like("terms", cl), ["template_id", "archetype_id", "_local_code"], "left"
+    j = e.join(nl, ["template_id", "archetype_id", "node_id"], "left").join(
+        cl, ["template_id", "archetype_id", "_local_code"], "left"
     )
     return j.select("uid", "instance_path", "node_id", "node_label", "code", "code_label")
 
@@ -121,8 +121,8 @@ def decode_terms(spark: SparkSession, root: str) -> DataFrame:
 def bind_terminology(spark: SparkSession, root: str) -> DataFrame:
     """External codes bound to record nodes; an archetype root matches its archetype's at0000 binding."""
     rs, ts = _setup(spark, root)
-    b = ts.small("bindings").select("template_id", "archetype_id", F.col("code").alias("_code"), "terminology", "external_code")
+    b = ts.bindings.select("template_id", "archetype_id", F.col("code").alias("_code"), "terminology", "external_code")
     n = rs.nodes.select("uid", "instance_path", "node_id", "template_id", "archetype_id").withColumn("_code", F.when(F.col("node_id").startswith("openEHR-"), F.lit("at0000")).otherwise(F.col("node_id")))
-    return n.join(ts.like("bindings", b), ["template_id", "archetype_id", "_code"]).select(
+    return n.join(b, ["template_id", "archetype_id", "_code"]).select(
         "uid", "instance_path", "node_id", "terminology", "external_code"
     ).dropDuplicates(["uid", "instance_path", "terminology"])

@@ -1,4 +1,4 @@
-"""Session-level helpers shared by jobs: scratch folders and guarded broadcasts."""
+"""Session-level helpers shared by jobs: scratch folders, stored tables and code sent to tasks."""
 
 from __future__ import annotations
 
@@ -6,35 +6,13 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Dimension tables derived from templates, mapping rules or used codes are
-# broadcast only when a count proves them small; beyond this they are joined
-# by shuffle like any other table.
-BROADCAST_MAX_ROWS = 200_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Return ``df`` with a broadcast hint when it holds at most ``max_rows`` rows.
-
-    The count runs on the (small) dimension side only. When the side is larger
-    than the bound the plain DataFrame is returned and Spark plans a shuffle
-    join, which AQE may still convert at run time.
-    """
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
-
-
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` holds at most ``max_rows`` rows (counts at most ``max_rows + 1``)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
 
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by the session's checkpoint directory.
 
     On a cluster this is ``spark.checkpoint.dir`` (set by whoever runs the
-    cluster). Only when it is unset, as in local tests, a fresh folder under
-    the system temporary directory is created and registered.
+    cluster). Only in local mode it may be unset, as in tests: then a fresh
+    folder under the system temporary directory is created and registered.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -42,6 +20,8 @@ def shared_dir(spark: SparkSession) -> str:
         conf_dir = spark.conf.get("spark.checkpoint.dir", None)
         if conf_dir:
             sc.setCheckpointDir(conf_dir)
+        elif not sc.master.split("[")[0] == "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         else:
             sc.setCheckpointDir(tempfile.mkdtemp(prefix="vitalake-ckpt-"))
         current = sc.getCheckpointDir()
@@ -54,21 +34,27 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(uri: str) -> str:
-    """Strip a ``file:`` scheme so Python code can look at local folders."""
-    if uri.startswith("file:"):
-        uri = uri[5:]
-        while uri.startswith("//"):
-            uri = uri[1:]
-    return uri
+def _entries(spark: SparkSession, path: str) -> list[str]:
+    """Names in the folder ``path``; none if it does not exist."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [f.getPath().getName() for f in fs.listStatus(hadoop_path)] if fs.exists(hadoop_path) else []
 
 
 def path_has_data(spark: SparkSession, path: str) -> bool:
-    """True when a stored table exists at ``path`` (a ``_SUCCESS`` marker or files)."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hadoop_path)) and len(fs.listStatus(hadoop_path)) > 0
+    """True when ``path`` holds data; what a stopped first write leaves (``_temporary``) is none."""
+    return any(name == "_SUCCESS" or name[0] not in "_." for name in _entries(spark, path))
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """True when the last write of the table at ``path`` ended well."""
+    return "_SUCCESS" in _entries(spark, path)
+
+
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to ``path`` in place of what is there and return what is stored."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def ship_module(module) -> None:

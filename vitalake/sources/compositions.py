@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from vitalake.functions.identifiers import uuid_from
 from vitalake.functions.times import iso_instant
-from vitalake.runtime import broadcast_if_small, path_has_data
+from vitalake.runtime import path_has_data
 from vitalake.sources.ehr_status import known_ehr_ids
 
 _ID = "struct<value:string>"
@@ -123,7 +123,7 @@ def judge_submissions(subs: DataFrame, known_ehrs: DataFrame, template_ids: Data
     The submission header columns are carried along for later steps.
     """
     ehrs = known_ehrs.select(F.col("ehr_id").alias("_known_ehr"))
-    tmpl = broadcast_if_small(template_ids.select(F.col("template_id").alias("_known_template")).distinct())
+    tmpl = template_ids.select(F.col("template_id").alias("_known_template")).distinct()
     j = subs.join(ehrs, subs["ehr_id"] == ehrs["_known_ehr"], "left").join(
         tmpl, F.col("template_id") == F.col("_known_template"), "left"
     )

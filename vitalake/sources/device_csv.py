@@ -12,27 +12,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitalake.functions.times import day_month_year_minute_utc, iso_instant
-from vitalake.runtime import broadcast_if_small
 
-MAX_FIELDS = 32
-_FIELDS_SCHEMA = ", ".join(f"f{i} string" for i in range(MAX_FIELDS))
 _CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE", "ignoreLeadingWhiteSpace": "false",
                 "ignoreTrailingWhiteSpace": "false"}
 
 
-def _fields(line) -> F.Column:
-    parsed = F.from_csv(line, _FIELDS_SCHEMA, _CSV_OPTIONS)
-    return F.array(*[parsed[f"f{i}"] for i in range(MAX_FIELDS)])
+def _fields(line, width: int) -> F.Column:
+    parsed = F.from_csv(line, ", ".join(f"f{i} string" for i in range(width)), _CSV_OPTIONS)
+    return F.array(*[parsed[f"f{i}"] for i in range(width)])
 
 
 def device_lines(lines: DataFrame, prefix: str = "imports/") -> DataFrame:
-    """Data lines of the device files with their fields bound by header name."""
+    """Data lines of the device files with their fields bound by header name.
+
+    The widest header decides how many fields are read: no name reaches beyond it.
+    """
     f = lines.where(F.col("path").startswith(prefix)).withColumn("clean", F.regexp_replace("line", r"\r$", ""))
-    header = f.where(F.col("line_no") == 0).select(
-        "path", F.transform(_fields(F.col("clean")), lambda h: F.lower(F.trim(h))).alias("names")
+    titles = f.where(F.col("line_no") == 0)
+    width = titles.agg(F.max(F.size(F.split("clean", ",")))).first()[0] or 1
+    header = titles.select(
+        "path", F.transform(_fields(F.col("clean"), width), lambda h: F.lower(F.trim(h))).alias("names")
     ).dropDuplicates(["path"])
-    data = f.where((F.col("line_no") > 0) & (F.length(F.trim("clean")) > 0)).select("path", "line_no", _fields(F.col("clean")).alias("fields"))
-    return data.join(broadcast_if_small(header), "path")
+    data = f.where((F.col("line_no") > 0) & (F.length(F.trim("clean")) > 0)).select("path", "line_no", _fields(F.col("clean"), width).alias("fields"))
+    return data.join(header, "path")
 
 
 def field(name: str) -> F.Column:

@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitalake.runtime import path_has_data
-
 EHR_COLUMNS = [
     "ehr_id",
     "subject_id",
@@ -87,8 +85,3 @@ def write_ehr_table(feed: DataFrame, target: str) -> DataFrame:
 def known_ehr_ids(feed: DataFrame) -> DataFrame:
     """Distinct ehr_id with at least one parseable status row."""
     return parse_status(feed).where("usable").select("ehr_id").distinct()
-
-
-def stored_ehrs(spark, target: str) -> DataFrame | None:
-    path = f"{target}/ehr"
-    return spark.read.parquet(path) if path_has_data(spark, path) else None

@@ -111,16 +111,3 @@ class TemplateSet:
             ).distinct()
         return self._cached("archetypes", build)
 
-    def fits(self, name: str) -> bool:
-        """Whether table ``name`` was counted and found small enough to broadcast (counted once)."""
-        from vitalake.runtime import fits_broadcast
-
-        return self._cached("fits_" + name, lambda: fits_broadcast(getattr(self, name)))
-
-    def small(self, name: str) -> DataFrame:
-        return self._cached("small_" + name, lambda: self.like(name, getattr(self, name)))
-
-    def like(self, name: str, derived: DataFrame) -> DataFrame:
-        """Broadcast hint for a frame derived from table ``name`` by filters, projections
-        or grouping, which never has more rows than that table; none when it is large."""
-        return F.broadcast(derived) if self.fits(name) else derived

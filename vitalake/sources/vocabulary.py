@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalake.runtime import path_has_data
+from vitalake.runtime import is_complete, path_has_data
 
 # The nine vocabulary tables in load order (the sentinel drug_strength last),
 # each with its columns and types as declared by the OMOP CDM v5.4 DDL.
@@ -113,7 +113,7 @@ class Vocabulary:
 
 
 def _stored_rows(spark: SparkSession, path: str) -> int:
-    return spark.read.parquet(path).count() if path_has_data(spark, path) else 0
+    return spark.read.parquet(path).count() if is_complete(spark, path) else 0
 
 
 def load_vocabulary(lines: DataFrame, target: str, force: bool = False) -> DataFrame:
