@@ -8,4 +8,4 @@ from pyspark.sql import functions as F
 
 def fold_case(text: Column) -> Column:
     """``text`` for comparison without case: sharp s is ``ss``, and both forms of the Greek sigma are one."""
-    return F.translate(F.lower(F.upper(text)), "ς", "σ")
+    return F.translate(F.replace(F.lower(F.upper(text)), F.lit("ß"), F.lit("ss")), "ς", "σ")

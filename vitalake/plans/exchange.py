@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalake.operators import exchange as X
 from vitalake.operators.nodes import BP_EVENT_PATH, pivot_observations, walk_nodes
 from vitalake.operators.records import RecordSet
-from vitalake.runtime import scratch_path
+from vitalake.runtime import scratch_path, stored
+from vitalake.sources.compositions import store_submissions
 from vitalake.sources.device_csv import import_device_csv as parse_device_csv
-from vitalake.sources.ehr_status import ingest_ehr_status
+from vitalake.sources.ehr_status import ingest_ehr_status, known_ehr_ids
 from vitalake.sources.landing import read_table
+from vitalake.sources.templates import template_constraints, template_terms
 
 
 def _bp_records(spark: SparkSession, root: str) -> RecordSet:
@@ -31,14 +33,61 @@ def _ehrs(spark, root):
     return ingest_ehr_status(read_table(spark, root, "ehr_status_feed"))
 
 
-def import_device_csv(spark: SparkSession, root: str) -> DataFrame:
+def device_readings(spark: SparkSession, root: str) -> DataFrame:
+    """Every data line of the device files with its reading and status."""
     return parse_device_csv(read_table(spark, root, "landing_lines"), _ehrs(spark, root))
 
 
-def device_compositions(spark: SparkSession, root: str) -> DataFrame:
-    """Canonical blood-pressure compositions for the usable device lines."""
-    ok = import_device_csv(spark, root).where(F.col("status") == "ok")
-    return X.fill_compositions(ok)
+def fhir_readings(spark: SparkSession, root: str) -> DataFrame:
+    """Every inbound FHIR resource with its reading and status."""
+    return X.import_fhir_observations(read_table(spark, root, "fhir_inbound"), _ehrs(spark, root), read_table(spark, root, "fhir_map_rules"))
+
+
+def store_readings(readings: DataFrame, source: str, key: Column, target: str) -> DataFrame:
+    """Store usable readings as compositions and keep all rows, with their status, under ``target``.
+
+    A patient that a usable reading names is known, and its template is the one the compositions are built by.
+    """
+    spark = readings.sparkSession
+    kept = stored(readings, f"{target}/{source}_readings")
+    ok = kept.where("status = 'ok'")
+    templates = spark.createDataFrame([(X.BP_TEMPLATE,)], "template_id string")
+    store_submissions(X.as_submissions(ok, source, key), ok.select("ehr_id").distinct(), templates, target)
+    return kept
+
+
+def import_device_csv(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Device readings; the usable ones are stored as compositions."""
+    return store_readings(device_readings(spark, root), "device_csv", F.concat_ws("#", "path", "line_no"), target or scratch_path(spark, "device"))
+
+
+def import_fhir_observations(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """FHIR readings; the usable ones are stored as compositions, the others stay listed with their status."""
+    readings = fhir_readings(spark, root).withColumnRenamed("effective_time", "measured_at")
+    kept = store_readings(readings, "fhir", F.concat_ws("#", F.col("message_id").cast("string"), F.coalesce("resource_id", F.lit(""))), target or scratch_path(spark, "fhir"))
+    return kept.withColumnRenamed("measured_at", "effective_time")
+
+
+def onboard_external_readings(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Device and FHIR readings stored as compositions, one each, and read back from the record store."""
+    target = target or scratch_path(spark, "onboarding")
+    templates = read_table(spark, root, "template_docs")
+    device = device_readings(spark, root).select(F.lit("device_csv").alias("source"), F.concat_ws("#", "path", "line_no").alias("source_key"), "ehr_id", "measured_at",
+                                                 F.col("systolic").cast("double"), F.col("diastolic").cast("double"), "position", "comment", "status")
+    fhir = fhir_readings(spark, root).select(F.lit("fhir").alias("source"), F.concat(F.col("message_id").cast("string"), F.lit("#"), F.coalesce("resource_id", F.lit(""))).alias("source_key"),
+                                             "ehr_id", F.col("effective_time").alias("measured_at"), "systolic", "diastolic", "status")
+    labels = X.position_labels(template_constraints(templates), template_terms(templates))
+    readings = device.unionByName(fhir, allowMissingColumns=True)
+    readings = stored(readings.join(labels, F.lower("position") == F.col("label"), "left").drop("label"), f"{target}/readings")
+    ok = readings.where("status = 'ok'")
+    key = F.concat_ws("|", "source", "source_key")
+    store_submissions(X.as_submissions(ok, "reading", key), known_ehr_ids(read_table(spark, root, "ehr_status_feed")), templates.select("template_id"), target)
+    accepted = spark.read.parquet(f"{target}/compositions").select("submission_id", "uid", "ehr_id", "template_id", "body")
+    events = pivot_observations(walk_nodes(accepted)).drop("ehr_id")
+    named = ok.select(X.submission_id("reading", key).alias("submission_id"), "source", "source_key")
+    return accepted.select("submission_id", "uid", "ehr_id").join(named, "submission_id").join(events, "uid").select(
+        "source", "source_key", "uid", "ehr_id", "event_time", "systolic", "diastolic", "position_code", "comment"
+    )
 
 
 def read_back(bodies: DataFrame, key_cols: list[str]) -> DataFrame:
@@ -54,7 +103,7 @@ def read_back(bodies: DataFrame, key_cols: list[str]) -> DataFrame:
 def fill_compositions(spark: SparkSession, root: str) -> DataFrame:
     from vitalake.functions.times import iso_instant
 
-    filled = device_compositions(spark, root)
+    filled = X.fill_compositions(device_readings(spark, root).where("status = 'ok'"))
     back = read_back(filled, ["path", "line_no"])
     keyed = filled.withColumn("uid", F.concat_ws("|", F.col("path"), F.col("line_no").cast("string")))
     j = keyed.select("uid", "path", "line_no", "ehr_id", "body").join(back.drop("ehr_id"), "uid", "left")
@@ -62,24 +111,15 @@ def fill_compositions(spark: SparkSession, root: str) -> DataFrame:
                     iso_instant(F.col("origin_raw")).alias("origin_time"), "body")
 
 
-def import_fhir_observations(spark: SparkSession, root: str) -> DataFrame:
-    return X.import_fhir_observations(read_table(spark, root, "fhir_inbound"), _ehrs(spark, root), read_table(spark, root, "fhir_map_rules"))
-
-
-def fhir_export(spark: SparkSession, root: str) -> DataFrame:
+def fhir_export(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Blood-pressure events as FHIR Observations, written as newline-delimited JSON under ``target``."""
+    target = target or scratch_path(spark, "fhir-export")
     rs = _bp_records(spark, root)
-    out = X.fhir_export(rs.elements, rs.bp_events, rs.ehrs, read_table(spark, root, "fhir_map_rules"))
+    out = stored(X.fhir_export(rs.elements, rs.bp_events, rs.ehrs, read_table(spark, root, "fhir_map_rules")), f"{target}/events")
+    out.select(X.observation_json(out).alias("value")).write.mode("overwrite").text(f"{target}/observations")
     return out.drop("_components")
 
 
-def write_fhir_export(spark: SparkSession, root: str, target: str) -> str:
-    """Write one FHIR Observation JSON per exported event as newline-delimited JSON."""
-    rs = _bp_records(spark, root)
-    out = X.fhir_export(rs.elements, rs.bp_events, rs.ehrs, read_table(spark, root, "fhir_map_rules"))
-    out.select(X.observation_json(out).alias("value")).write.mode("overwrite").text(target)
-    return target
-
-
 def fhir_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     """Each exported event rendered as an Observation, read back by the FHIR import and compared."""
     rs = _bp_records(spark, root)
@@ -143,8 +183,8 @@ def export_canonical(spark: SparkSession, root: str, target: str | None = None)
 
 
 def inbound_link_report(spark: SparkSession, root: str) -> DataFrame:
-    dev = import_device_csv(spark, root).select(F.lit("device_csv").alias("source"), "ehr_id")
-    fh = import_fhir_observations(spark, root).where(~F.col("status").isin("malformed", "unsupported")).select(
+    dev = device_readings(spark, root).select(F.lit("device_csv").alias("source"), "ehr_id")
+    fh = fhir_readings(spark, root).where(~F.col("status").isin("malformed", "unsupported")).select(
         F.lit("fhir").alias("source"), "ehr_id"
     )
     u = dev.unionByName(fh)

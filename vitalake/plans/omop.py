@@ -7,12 +7,15 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitalake.functions.times import utc_date
+from vitalake.operators import cdm_analysis as A
 from vitalake.operators import cohorts as K
 from vitalake.operators import omop as O
 from vitalake.operators import vocabulary_ops as VO
+from vitalake.operators.exchange import bp_composition_json
 from vitalake.operators.records import RecordSet
 from vitalake.plans.vocabulary import vocabulary_of
-from vitalake.runtime import path_has_data, scratch_path
+from vitalake.runtime import path_has_data, scratch_path, stored
 from vitalake.sources.landing import read_table
 from vitalake.sources.vocabulary import VOCABULARY_TABLES, load_vocabulary as load_vocab
 
@@ -74,9 +77,62 @@ def omop_health_system(spark: SparkSession, root: str) -> DataFrame:
     return O.health_system(RecordSet.from_root(spark, root).current)
 
 
-def omop_to_openehr(spark: SparkSession, root: str) -> DataFrame:
+def omop_to_openehr(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Blood-pressure events rebuilt from measurements, and written under ``target`` as canonical JSON compositions."""
+    target = target or scratch_path(spark, "rebuilt")
     m = mapper(spark, root)
-    return O.omop_to_openehr(m.measurement, m.person, m.vocab["concept"])
+    events = stored(O.omop_to_openehr(m.measurement, m.person, m.vocab["concept"]), f"{target}/events")
+    body = bp_composition_json(F.col("systolic"), F.col("diastolic"), F.col("event_time"), F.col("mean_pressure"), F.col("pulse_pressure"))
+    events.select(body.alias("value")).write.mode("overwrite").text(f"{target}/compositions")
+    return events
+
+
+def omop_visit_occurrence(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """One visit for each encounter; measurements and conditions are written with the visit of their composition."""
+    target = target or scratch_path(spark, "visits")
+    m = mapper(spark, root)
+    visit = stored(A.visits(m.records.documents), f"{target}/visit_occurrence")
+    for name in ("measurement", "condition_occurrence"):
+        getattr(m, name).join(visit.select("uid", "visit_occurrence_id"), "uid", "left").write.mode("overwrite").parquet(f"{target}/{name}")
+    return visit
+
+
+def omop_eras(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Drug eras by ingredient and condition eras, each written as a table of its own."""
+    target = target or scratch_path(spark, "eras")
+    m = mapper(spark, root)
+    drugs = m.drug_exposure.withColumnsRenamed({"drug_exposure_start_datetime": "start", "drug_exposure_end_datetime": "end"})
+    ingredients = VO.drug_ingredients(drugs.withColumn("drug_exposure_start_datetime", F.col("start")), m.vocab["drug_strength"], carry=("person_id", "start", "end"))
+    conditions = m.condition_occurrence.where("condition_concept_id <> 0").select(
+        "person_id", F.col("condition_concept_id").alias("concept_id"), F.col("condition_start_datetime").alias("start"), F.col("condition_end_datetime").alias("end")
+    )
+    people = m.records.ehrs.select("ehr_id", O.person_id(F.col("ehr_id")).alias("person_id"))
+    parts = []
+    for name, rows, idle in (("drug_era", ingredients.withColumnRenamed("ingredient_concept_id", "concept_id"), F.col("idle_days")), ("condition_era", conditions, F.lit(None).cast("bigint"))):
+        found = A.eras(rows).join(people, "person_id").select(
+            F.lit(name).alias("table_name"), "ehr_id", "person_id", "concept_id", "era_start_date", "era_end_date", "occurrence_count", idle.alias("gap_days")
+        )
+        parts.append(stored(found, f"{target}/{name}"))
+    return parts[0].unionByName(parts[1])
+
+
+def concept_record_counts(spark: SparkSession, root: str) -> DataFrame:
+    """How many records and patients each concept has in the CDM tables, alone and with its descendants."""
+    m = mapper(spark, root)
+    tables = {
+        "measurement_concept_id": m.measurement, "observation_concept_id": m.observation, "condition_concept_id": m.condition_occurrence,
+        "drug_concept_id": m.drug_exposure, "procedure_concept_id": m.procedure_occurrence, "specimen_concept_id": m.specimen,
+    }
+    return A.concept_counts(tables, m.vocab["concept_ancestor"], m.vocab["concept"])
+
+
+def cohort_by_age_band(spark: SparkSession, root: str, band_years: int = 20, min_hits: int = K.MIN_HITS) -> DataFrame:
+    """Patients with a high systolic reading by their age at the first one, small counts hidden."""
+    m = mapper(spark, root)
+    people = m.person.select(F.col("person_source_value").alias("ehr_id"), "year_of_birth", "month_of_birth", "day_of_birth")
+    members = K.cohort_criterion(m.records.ehrs, m.records.elements).join(people, "ehr_id", "left")
+    per = members.groupBy(K.age_band(utc_date(F.col("first_time")), band_years).alias("age_from")).agg(F.count_distinct("ehr_id").alias("n"))
+    return K.mask_small_counts(per, "n", min_hits).select("age_from", "patients", "masked")
 
 
 def write_cdm(m: O.OmopMapper, target: str) -> dict[str, str]:

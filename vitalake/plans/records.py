@@ -10,17 +10,22 @@ from vitalake.functions.pressures import derive_pressures as derive
 from vitalake.operators import nodes as N
 from vitalake.operators.records import RecordSet, ehr_contains as contains
 from vitalake.sources import compositions as C
-from vitalake.sources.ehr_status import ingest_ehr_status as ingest_status
+from vitalake.runtime import scratch_path, stored
+from vitalake.sources.ehr_status import ingest_ehr_status as ingest_status, known_ehr_ids, write_ehr_table
 from vitalake.sources.landing import read_table
 from vitalake.sources.templates import register_templates
 
 
-def ingest_ehr_status(spark: SparkSession, root: str) -> DataFrame:
-    return ingest_status(read_table(spark, root, "ehr_status_feed"))
+def ingest_ehr_status(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """The patient table, written under ``target`` beside its quarantined status rows."""
+    return write_ehr_table(read_table(spark, root, "ehr_status_feed"), target or scratch_path(spark, "ehr"))
 
 
-def ingest_compositions(spark: SparkSession, root: str) -> DataFrame:
-    return RecordSet.from_root(spark, root).outcomes
+def ingest_compositions(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """The outcome of every submission as stored under ``target``; a second run over the same store adds nothing."""
+    known = known_ehr_ids(read_table(spark, root, "ehr_status_feed"))
+    templates = read_table(spark, root, "template_docs").select("template_id")
+    return C.store_submissions(read_table(spark, root, "composition_feed"), known, templates, target or scratch_path(spark, "records"))
 
 
 def read_compositions(spark: SparkSession, root: str) -> DataFrame:
@@ -186,16 +191,19 @@ def rank_tables_by_size(spark: SparkSession, root: str) -> DataFrame:
     return u.withColumn("rank", F.row_number().over(w).cast("int"))
 
 
-def insert_if_absent(spark: SparkSession, root: str, cutoff: str = "2024-01-01T00:00:00Z") -> DataFrame:
-    """Status rows recorded from ``cutoff`` on, added to the patient table only for unseen ehr_ids."""
-    from vitalake.operators.upsert import insert_if_absent as insert
+def insert_if_absent(spark: SparkSession, root: str, cutoff: str = "2024-01-01T00:00:00Z", target: str | None = None) -> DataFrame:
+    """The patient table before ``cutoff``, stored, with later status rows appended only for unseen ehr_ids."""
+    from vitalake.operators.upsert import append_absent
     from vitalake.sources.ehr_status import parse_status
 
     feed = read_table(spark, root, "ehr_status_feed")
     cut = F.lit(cutoff).cast("timestamp")
-    target = ingest_status(feed.where(F.col("recorded_at") < cut)).select("ehr_id", "recorded_at", "is_queryable", "is_modifiable")
+    path = target or scratch_path(spark, "patients")
+    known = ingest_status(feed.where(F.col("recorded_at") < cut)).select("ehr_id", "recorded_at", "is_queryable", "is_modifiable")
+    stored(known.withColumn("source", F.lit("existing")), path)
     batch = parse_status(feed.where(F.col("recorded_at") >= cut)).where("usable")
     earliest = batch.groupBy("ehr_id").agg(
         F.min_by(F.struct("recorded_at", "is_queryable", "is_modifiable"), F.col("recorded_at")).alias("b")
     ).select("ehr_id", "b.recorded_at", "b.is_queryable", "b.is_modifiable")
-    return insert(target, earliest, ["ehr_id"])
+    append_absent(spark, path, earliest.withColumn("source", F.lit("inserted")), ["ehr_id"])
+    return spark.read.parquet(path)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from vitalake.operators import validation as V
 from vitalake.operators.records import RecordSet
+from vitalake.runtime import scratch_path
 from vitalake.sources import templates as T
 from vitalake.sources.landing import read_table
 
@@ -15,8 +16,9 @@ def _docs(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "template_docs")
 
 
-def register_templates(spark: SparkSession, root: str) -> DataFrame:
-    return T.register_templates(_docs(spark, root))
+def register_templates(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """The outcome of every upload; created templates are stored under ``target`` and never replaced."""
+    return T.write_catalogue(_docs(spark, root), target or scratch_path(spark, "templates"))
 
 
 def template_constraints(spark: SparkSession, root: str) -> DataFrame:
@@ -70,15 +72,12 @@ def validate_event_offsets(spark: SparkSession, root: str) -> DataFrame:
     return V.validate_event_offsets(rs.nodes, ts).select(*V.VIOLATION_COLUMNS)
 
 
-def validate_compositions(spark: SparkSession, root: str) -> DataFrame:
-    """Every template check over current compositions; the walk is stored once and read by all checks."""
-    rs, ts = _setup(spark, root)
-    rs.materialize("current", "nodes")
-    return V.composition_verdicts(rs.current, V.all_violations(rs.nodes, rs.elements, rs.current, ts))
-
+def validate_compositions(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Write violation rows and per-composition verdicts; invalid compositions are flagged, never dropped.
 
-def write_validation(spark: SparkSession, root: str, target: str) -> DataFrame:
-    """Write violation rows and per-composition verdicts; invalid compositions are flagged, never dropped."""
+    The walk is stored once and read by all checks.
+    """
+    target = target or scratch_path(spark, "validation")
     rs, ts = _setup(spark, root)
     rs.materialize("current", "nodes")
     violations = V.all_violations(rs.nodes, rs.elements, rs.current, ts)

@@ -9,12 +9,12 @@ only for the current compositions that need it, in one shuffle keyed on
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalake.functions.identifiers import uuid_from
 from vitalake.functions.times import iso_instant
-from vitalake.runtime import path_has_data
+from vitalake.runtime import path_has_data, shared_dir
 from vitalake.sources.ehr_status import known_ehr_ids
 
 _ID = "struct<value:string>"
@@ -226,3 +226,18 @@ def write_store(judged: DataFrame, feed: DataFrame, target: str) -> dict[str, st
             writer = writer.partitionBy("template_id")
         writer.parquet(path)
     return {"compositions": store, "rejected": quarantine}
+
+
+def stored_outcomes(spark: SparkSession, target: str) -> DataFrame:
+    """The outcome of every submission that ``write_store`` has put under ``target``."""
+    common = "submission_id bigint, uid string, ehr_id string, template_id string, received_at timestamp"
+    accepted = spark.read.schema(common).parquet(f"{target}/compositions").withColumn("outcome", F.lit("accepted"))
+    rejected = spark.read.schema(common + ", reason string").parquet(f"{target}/rejected_submissions").withColumnRenamed("reason", "outcome")
+    return accepted.unionByName(rejected).select(*OUTCOME_COLUMNS)
+
+
+def store_submissions(feed: DataFrame, known_ehrs: DataFrame, template_ids: DataFrame, target: str) -> DataFrame:
+    """Judge ``feed`` once, store accepted and rejected submissions under ``target`` and return the stored outcomes."""
+    shared_dir(feed.sparkSession)
+    write_store(judge_submissions(submissions(feed), known_ehrs, template_ids).checkpoint(), feed, target)
+    return stored_outcomes(feed.sparkSession, target)
