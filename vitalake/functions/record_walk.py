@@ -103,8 +103,16 @@ def _children(obj, ip, p):
     return out
 
 
-def walk_nodes(doc) -> list[tuple]:
-    """Node tuples (without the composition key columns) of one parsed document."""
+def leads_to(path: str, wanted: str) -> bool:
+    """Whether a node at ``path`` is at ``wanted`` or above it."""
+    return path == "/" or wanted == path or wanted.startswith(path + "/")
+
+
+def walk_nodes(doc, wanted: str | None = None) -> list[tuple]:
+    """Node tuples (without the composition key columns) of one parsed document.
+
+    With ``wanted``, only nodes at that path are returned and no branch is entered that cannot lead there.
+    """
     rows: list[tuple] = []
     # stack entries: obj, ip, p, parent node ip, archetype id, depth, ancestors,
     # event ip, event time, entered through events, origin of the holder
@@ -116,9 +124,9 @@ def walk_nodes(doc) -> list[tuple]:
         if is_event:
             ev_ip = ip
             ev_time = _str(_value_member(obj, "time"))
-        if is_node:
-            if an.startswith("openEHR-"):
-                arch = an
+        if is_node and an.startswith("openEHR-"):
+            arch = an
+        if is_node and (wanted is None or p == wanted):
             value = obj.get("value")
             has_value = isinstance(value, dict)
             if has_value:
@@ -138,11 +146,14 @@ def walk_nodes(doc) -> list[tuple]:
                     ev_ip, ev_time, is_event, origin if is_event else None, False,
                     None, None, None, None, None, None, None,
                 ))
+        if is_node:
             child_parent, child_depth, child_anc = ip, depth + 1, ancestors + (an,)
         else:
             child_parent, child_depth, child_anc = parent_ip, depth, ancestors
         holder_origin = _str(_value_member(obj, "origin"))
         for child, cip, cp, member in reversed(_children(obj, ip, p)):
+            if wanted is not None and not leads_to(cp, wanted):
+                continue
             stack.append((
                 child, cip, cp, child_parent, arch, child_depth, child_anc,
                 ev_ip, ev_time, member == "events[]", holder_origin,
@@ -176,26 +187,29 @@ def parse_composition(body):
     return None
 
 
-def nodes_of_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+FRAME_ROWS = 50_000  # nodes handed on at once
+
+
+def _frame(cols: list[list]) -> pd.DataFrame:
+    out = pd.DataFrame({n: c for (n, _), c in zip(NODE_COLUMNS, cols)})
+    return out.astype({"depth": "int32", "precision": "Int32", "magnitude": "float64"})
+
+
+def nodes_of_batches(batches: Iterator[pd.DataFrame], wanted: str | None = None) -> Iterator[pd.DataFrame]:
     """mapInPandas body: (uid, ehr_id, template_id, body) batches to node batches."""
-    names = [n for n, _ in NODE_COLUMNS]
     for pdf in batches:
-        cols: list[list] = [[] for _ in names]
+        cols: list[list] = [[] for _ in NODE_COLUMNS]
         for uid, ehr_id, template_id, body in zip(pdf["uid"], pdf["ehr_id"], pdf["template_id"], pdf["body"]):
             doc = parse_composition(body)
             if doc is None:
                 continue
-            for row in walk_nodes(doc):
-                cols[0].append(uid)
-                cols[1].append(ehr_id)
-                cols[2].append(template_id)
-                for j, v in enumerate(row):
-                    cols[3 + j].append(v)
-        out = pd.DataFrame({n: c for n, c in zip(names, cols)})
-        out["depth"] = out["depth"].astype("int32")
-        out["precision"] = out["precision"].astype("Int32")
-        out["magnitude"] = out["magnitude"].astype("float64")
-        yield out
+            for row in walk_nodes(doc, wanted):
+                for col, v in zip(cols, (uid, ehr_id, template_id, *row)):
+                    col.append(v)
+            if len(cols[0]) >= FRAME_ROWS:
+                yield _frame(cols)
+                cols = [[] for _ in NODE_COLUMNS]
+        yield _frame(cols)
 
 
 def times_of_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -27,13 +27,15 @@ ELEMENT_OUTPUT = [
 ]
 
 
-def walk_nodes(documents: DataFrame) -> DataFrame:
-    """Every archetyped node of every document, with value fields of leaf elements.
+def walk_nodes(documents: DataFrame, wanted: str | None = None) -> DataFrame:
+    """Every archetyped node of every document, or those at the path ``wanted``, with value fields of leaf elements.
 
     ``documents`` needs uid, ehr_id, template_id and body. One narrow stage:
     no shuffle, the documents stay in their partitions.
     """
-    raw = documents.select("uid", "ehr_id", "template_id", "body").mapInPandas(nodes_of_batches, NODE_SCHEMA)
+    raw = documents.select("uid", "ehr_id", "template_id", "body").mapInPandas(
+        lambda batches: nodes_of_batches(batches, wanted), NODE_SCHEMA
+    )
     return raw.withColumn("event_time", iso_instant(F.col("event_time_raw"))).withColumn(
         "datetime",
         F.when(F.col("value_type") == "DV_DATE_TIME", iso_instant(F.col("text"))).when(
@@ -87,6 +89,36 @@ def pivot_observations(nodes: DataFrame) -> DataFrame:
     )
 
 
+_ELEMENTS = "items:array<struct<archetype_node_id:string,value:struct<magnitude:double,value:string,defining_code:struct<code_string:string>>>>"
+_BP_SCHEMA = (
+    "struct<_type:string,content:array<struct<archetype_node_id:string,data:struct<archetype_node_id:string,events:array<struct<"
+    f"archetype_node_id:string,time:struct<value:string>,data:struct<archetype_node_id:string,{_ELEMENTS}>,state:struct<archetype_node_id:string,{_ELEMENTS}>>>>>>>"
+)
+
+
+def blood_pressure_events(documents: DataFrame, *carry: str) -> DataFrame:
+    """One row per blood-pressure event of ``documents`` (uid, ehr_id, body): the rows of ``pivot_observations``.
+
+    The event stands at a fixed depth, so a typed schema reads it from the body without walking the whole document.
+    Two values for one slot give the larger. ``carry`` names header columns to keep on every row.
+    """
+    content = documents.select("uid", "ehr_id", *carry, F.from_json("body", _BP_SCHEMA).alias("d")).where("d._type = 'COMPOSITION'").select("uid", "ehr_id", *carry, F.posexplode("d.content").alias("i", "entry"))
+    entries = content.where((F.col("entry.archetype_node_id") == BP_ARCHETYPE) & (F.col("entry.data.archetype_node_id") == "at0001"))
+    events = entries.select("uid", "ehr_id", *carry, "i", F.posexplode("entry.data.events").alias("j", "e")).where("e.archetype_node_id = 'at0002'")
+
+    def largest(part: str, part_id: str, node_id: str, value: str) -> F.Column:
+        items = F.when(F.col(f"e.{part}.archetype_node_id") == part_id, F.col(f"e.{part}.items"))
+        found = F.filter(items, lambda x: x["archetype_node_id"] == node_id)["value"]
+        return F.array_max(found["defining_code"]["code_string"] if value == "code" else found[value])
+
+    return events.select(
+        "uid", "ehr_id", F.format_string("/content[%d]/data/events[%d]", "i", "j").alias("event_path"), iso_instant(F.col("e.time.value")).alias("event_time"),
+        largest("data", "at0003", "at0004", "magnitude").alias("systolic"), largest("data", "at0003", "at0005", "magnitude").alias("diastolic"),
+        largest("data", "at0003", "at1006", "magnitude").alias("mean_pressure"), largest("data", "at0003", "at1007", "magnitude").alias("pulse_pressure"),
+        largest("state", "at0007", "at0008", "code").alias("position_code"), largest("data", "at0003", "at0033", "value").alias("comment"), *carry,
+    )
+
+
 def normalize_times(documents: DataFrame) -> DataFrame:
     """Every date-time text of the documents as a UTC instant with its written offset."""
     raw = documents.select("uid", "body").mapInPandas(times_of_batches, TIME_SCHEMA)

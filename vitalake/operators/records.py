@@ -71,7 +71,15 @@ class RecordSet:
 
     @cached_property
     def bp_events(self) -> DataFrame:
-        return N.pivot_observations(self.nodes)
+        return N.blood_pressure_events(self.documents)
+
+    def bp_events_with(self, *header: str) -> DataFrame:
+        """Blood-pressure events with header columns of their composition."""
+        return N.blood_pressure_events(self.documents, *header)
+
+    def elements_at(self, path: str) -> DataFrame:
+        """Leaf elements at one path; the walk enters no other branch."""
+        return N.walk_nodes(self.documents, path).where("has_value")
 
     def materialize(self, *names: str) -> "RecordSet":
         """Checkpoint the named derived frames to the shared folder, in the order given.

@@ -24,8 +24,8 @@ def latest_names(current: DataFrame, id_col: str, name_col: str) -> DataFrame:
 def high_systolic_by_facility(spark: SparkSession, root: str, threshold: float = 160, min_hits: int = K.MIN_HITS) -> DataFrame:
     """Patients per facility with a systolic reading at or above ``threshold``, masked under ``min_hits``."""
     rs = RecordSet.from_root(spark, root)
-    readings = rs.bp_events.where(F.col("systolic") >= threshold).select("uid", "ehr_id")
-    per = rs.with_header(readings, "facility_id").groupBy("facility_id").agg(F.count_distinct("ehr_id").alias("n"))
+    readings = rs.bp_events_with("facility_id").where(F.col("systolic") >= threshold)
+    per = readings.groupBy("facility_id").agg(F.count_distinct("ehr_id").alias("n"))
     names = latest_names(rs.current, "facility_id", "facility_name").select("facility_id", "facility_name")
     masked = K.mask_small_counts(per.where(F.col("n") > 0), "n", min_hits)
     return masked.join(names, "facility_id", "left").select("facility_id", "facility_name", "patients", "masked")
@@ -33,13 +33,13 @@ def high_systolic_by_facility(spark: SparkSession, root: str, threshold: float =
 
 def cohort_criterion(spark: SparkSession, root: str, criterion: K.Criterion = K.Criterion()) -> DataFrame:
     rs = RecordSet.from_root(spark, root)
-    return K.cohort_criterion(rs.ehrs, rs.elements, criterion)
+    return K.cohort_criterion(rs.ehrs, rs.elements_at(criterion.path), criterion)
 
 
 def cohort_size(spark: SparkSession, root: str, criterion: K.Criterion = K.Criterion()) -> DataFrame:
     """Distinct qualifying patients per territory of the qualifying readings' compositions."""
     rs = RecordSet.from_root(spark, root)
-    m = K.matching_elements(rs.elements, criterion).select("uid", "ehr_id")
+    m = K.matching_elements(rs.elements_at(criterion.path), criterion).select("uid", "ehr_id")
     m = m.join(rs.ehrs.select("ehr_id"), "ehr_id", "left_semi")
     return K.cohort_size(rs.with_header(m, "territory"), ["territory"]).select("territory", "patients")
 
@@ -48,14 +48,14 @@ def mask_small_counts(spark: SparkSession, root: str, min_value: float = 174, mi
     """Masked counts of patients with systolic at least ``min_value`` per facility."""
     rs = RecordSet.from_root(spark, root)
     crit = K.Criterion(min_value=min_value)
-    m = K.matching_elements(rs.elements, crit).select("uid", "ehr_id").join(rs.ehrs.select("ehr_id"), "ehr_id", "left_semi")
+    m = K.matching_elements(rs.elements_at(crit.path), crit).select("uid", "ehr_id").join(rs.ehrs.select("ehr_id"), "ehr_id", "left_semi")
     per = rs.with_header(m, "facility_id").groupBy("facility_id").agg(F.count_distinct("ehr_id").alias("n"))
     return K.mask_small_counts(per, "n", min_hits).select("facility_id", "patients", "masked")
 
 
 def cohort_counts_by_year(spark: SparkSession, root: str, min_hits: int = K.MIN_HITS) -> DataFrame:
     rs = RecordSet.from_root(spark, root)
-    e = rs.elements.where(
+    e = rs.elements_at(SYSTOLIC_PATH).where(
         (F.col("path") == SYSTOLIC_PATH) & (F.col("magnitude") >= 160) & F.col("event_time").isNotNull()
     )
     per = e.groupBy(utc_year(F.col("event_time")).alias("year")).agg(F.count_distinct("ehr_id").alias("n"))

@@ -26,7 +26,9 @@ def _bp_records(spark: SparkSession, root: str) -> RecordSet:
     rs = RecordSet.from_root(spark, root)
     under = (F.col("path") == BP_EVENT_PATH) | F.col("path").startswith(BP_EVENT_PATH + "/")
     rs.__dict__["nodes"] = rs.nodes.where(under)
-    return rs.materialize("nodes")
+    rs.materialize("nodes")
+    rs.__dict__["bp_events"] = pivot_observations(rs.nodes)
+    return rs
 
 
 def _ehrs(spark, root):

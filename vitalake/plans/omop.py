@@ -130,7 +130,7 @@ def cohort_by_age_band(spark: SparkSession, root: str, band_years: int = 20, min
     """Patients with a high systolic reading by their age at the first one, small counts hidden."""
     m = mapper(spark, root)
     people = m.person.select(F.col("person_source_value").alias("ehr_id"), "year_of_birth", "month_of_birth", "day_of_birth")
-    members = K.cohort_criterion(m.records.ehrs, m.records.elements).join(people, "ehr_id", "left")
+    members = K.cohort_criterion(m.records.ehrs, m.records.elements_at(K.Criterion().path)).join(people, "ehr_id", "left")
     per = members.groupBy(K.age_band(utc_date(F.col("first_time")), band_years).alias("age_from")).agg(F.count_distinct("ehr_id").alias("n"))
     return K.mask_small_counts(per, "n", min_hits).select("age_from", "patients", "masked")
 
@@ -212,7 +212,7 @@ def combine_cohorts(spark: SparkSession, root: str, expression=("or", ("and", "H
     m = mapper(spark, root)
     rs = m.records
     persons = rs.ehrs.select("ehr_id", O.person_id(F.col("ehr_id")).alias("person_id"))
-    h = K.cohort_criterion(rs.ehrs, rs.elements, K.Criterion())
+    h = K.cohort_criterion(rs.ehrs, rs.elements_at(K.Criterion().path))
     seeds = VO.default_condition_seeds(m.vocab["concept"])
     d_set = VO.expand_descendants(seeds, m.vocab["concept_ancestor"]).select(F.col("descendant_concept_id").alias("condition_concept_id")).distinct()
     d = m.condition_occurrence.join(d_set, "condition_concept_id", "left_semi").select("person_id").join(persons, "person_id").select("ehr_id")

@@ -20,8 +20,7 @@ PERCENTILE_ACCURACY = 10_000
 
 def bp_monthly_summary(spark: SparkSession, root: str) -> DataFrame:
     rs = RecordSet.from_root(spark, root)
-    ev = rs.bp_events.where(F.col("event_time").isNotNull())
-    ev = rs.with_header(ev, "facility_id")
+    ev = rs.bp_events_with("facility_id").where(F.col("event_time").isNotNull())
     return ev.groupBy("facility_id", utc_month(F.col("event_time")).alias("month")).agg(
         F.count("*").alias("readings"), F.count_distinct("ehr_id").alias("patients"),
         F.avg("systolic").alias("mean_systolic"), F.avg("diastolic").alias("mean_diastolic"),
@@ -76,7 +75,7 @@ def approx_patients_by_month(spark: SparkSession, root: str) -> DataFrame:
 
 def systolic_percentiles_by_facility(spark: SparkSession, root: str) -> DataFrame:
     rs = RecordSet.from_root(spark, root)
-    ev = rs.with_header(rs.bp_events.where(F.col("systolic").isNotNull()), "facility_id")
+    ev = rs.bp_events_with("facility_id").where(F.col("systolic").isNotNull())
     q = F.percentile_approx("systolic", [0.5, 0.9, 0.99], PERCENTILE_ACCURACY)
     g = ev.groupBy("facility_id").agg(F.count("*").alias("readings"), q.alias("_q"))
     return g.select("facility_id", "readings", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99"))
