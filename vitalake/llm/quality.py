@@ -18,7 +18,7 @@ from vitalake.llm.tables import stored
 from vitalake.llm.text_arrays import Words, map_texts, mix, slices, utf8, words
 
 BUCKETS = 10_000
-MAX_TARGET = 20_000  # good texts that the target model is fitted on; the corpus model counts every text
+MAX_TARGET = 20_000  # good texts that the target model is fitted on, about; the corpus model counts every text
 PRIOR = 30.0  # occurrences that each n-gram is taken to have had at the corpus's own rate; steadies small samples
 USUAL_WORDS, SHORT = 100, 20  # length to which ratios are brought; words from which a text has much to say
 UNLIKELY = -22.0  # log ratio below which a text does not count as good by default
@@ -45,7 +45,9 @@ def ngrams(texts: pa.Array) -> tuple[Words, np.ndarray]:
 
 def log_ratios(docs: DataFrame, good: DataFrame) -> np.ndarray:
     """Log likelihood ratio of each bucket, for texts whose doc_id is in ``good`` against all texts."""
-    sample = good.select(F.col("doc_id").cast("long").alias("doc_id")).where("doc_id is not null").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_TARGET)
+    known = good.select(F.col("doc_id").cast("long").alias("doc_id")).where("doc_id is not null").distinct()
+    share = MAX_TARGET / max(known.count(), 1)
+    sample = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20))
     ids = np.sort(np.array([r["doc_id"] for r in sample.collect()], np.int64))
 
     def count(batches):

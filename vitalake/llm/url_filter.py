@@ -16,9 +16,12 @@ from collections import Counter
 from functools import lru_cache
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from vitalake.llm.quality import kth_largest
+from vitalake.llm.tables import stored
+
 # (verdict, host, path): the list that the corpus is filtered by.
 RULES = [
     ("allow", "com", "/"),
@@ -62,6 +65,17 @@ def with_rule(urls: DataFrame, rules: list[tuple[str, str, str]]) -> DataFrame:
     return urls.select("*", rule.alias("rule"), verdict.alias("verdict"))
 
 
+def most_frequent(counts: DataFrame, k: int) -> list[Row]:
+    """The rows of ``counts`` with the highest ``n``: all if there are at most ``k``, else those above the k-th.
+
+    The k-th count is found by histograms, so the driver never gets more than ``k`` rows.
+    """
+    counts = stored(counts, "counts")
+    if counts.count() > k:
+        counts = counts.where(F.col("n") > kth_largest(counts.select(F.col("n").cast("double").alias("n")), k))
+    return counts.collect()
+
+
 def word_counts(pages: DataFrame) -> dict[str, int]:
     """The most frequent words of all pages' HTML, tags left out."""
 
@@ -73,7 +87,7 @@ def word_counts(pages: DataFrame) -> dict[str, int]:
             yield pd.DataFrame({"word": list(n), "n": list(n.values())}).astype({"word": str, "n": "int64"})
 
     counts = pages.select("html").mapInPandas(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return {r["word"]: r["n"] for r in counts.where(F.length("word") <= LONGEST_WORD).orderBy(F.desc("n"), "word").limit(VOCABULARY).collect()}
+    return {r["word"]: r["n"] for r in most_frequent(counts.where(F.length("word") <= LONGEST_WORD), VOCABULARY)}
 
 
 class Segmenter:
@@ -135,7 +149,7 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]] | None = None
     examples = urls.where("rule is not null").select("host", F.regexp_replace("path", "[0-9]+", "0").alias("path"), "rule", "verdict").distinct()
     tokens = examples.mapInPandas(count, "token string, blocked boolean, n long").groupBy("token")
     totals = tokens.agg(F.sum(F.when(F.col("blocked"), F.col("n")).otherwise(0)).alias("block"), F.sum(F.when(F.col("blocked"), 0).otherwise(F.col("n"))).alias("allow"))
-    counts = {r["token"]: [r["block"], r["allow"]] for r in totals.orderBy(F.desc(F.col("block") + F.col("allow")), "token").limit(VOCABULARY).collect()}
+    counts = {r["token"]: [r["block"], r["allow"]] for r in most_frequent(totals.withColumn("n", F.col("block") + F.col("allow")), VOCABULARY)}
     known = 10 + UNWANTED_SHARE * sum(b for b, _ in counts.values())
     for word in UNWANTED:
         counts.setdefault("h:" + word, [0, 0])[0] += known
