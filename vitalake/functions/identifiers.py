@@ -12,7 +12,7 @@ def stable_id(*parts: Column) -> Column:
     """A stable non-negative bigint from 60 bits of SHA-256 over the natural key.
 
     Unlike ``uuid()`` or ``monotonically_increasing_id()`` it is the same in every
-    run and on every executor. Collisions are checked with ``find_duplicate_keys``.
+    run and on every executor. Two of a billion keys collide with a probability of about one third.
     """
     text = F.concat_ws("\u001f", *[F.coalesce(p.cast("string"), F.lit("\u0000")) for p in parts])
     return F.conv(F.substring(F.sha2(text, 256), 1, 15), 16, 10).cast("bigint")
