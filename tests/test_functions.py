@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from vitalake.functions.identifiers import split_version_uids
 from vitalake.functions.times import duration_seconds, iso_instant, offset_minutes, utc_iso_text
+from vitalake.sources.compositions import parse_header
 
 UTC = dt.timezone.utc
 
@@ -62,3 +63,13 @@ def test_split_version_uids_distinct_and_validity(spark):
     assert rows["a2::sys.example::x"].valid is False and rows["a2::sys.example::x"].version is None
     assert rows["a3::sys.example"].system_id == "sys.example" and rows["a3::sys.example"].valid is False
     assert rows["a4"].object_id == "a4" and rows["a4"].system_id is None
+
+
+def test_a_body_cut_off_anywhere_does_not_parse(spark):
+    """Cut within nested members, the fields before the cut must not pass for a whole document. The bodies are made up."""
+    body = '{"_type":"COMPOSITION","composer":{"name":"N","external_ref":{"id":{"value":"S1"}}},"content":[{"_type":"OBSERVATION"}]}'
+    rows = [(k, "e", "t", None, "local", None, body[:k]) for k in range(len(body) + 1)]
+    feed = spark.createDataFrame(rows, "submission_id long, ehr_id string, template_id string, uid string, source_system string, received_at timestamp, body string")
+    found = parse_header(feed).collect()
+    assert [r["submission_id"] for r in found if r["parse_ok"]] == [len(body)]
+    assert {r["composer_name"] for r in found if not r["parse_ok"]} == {None}

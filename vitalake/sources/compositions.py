@@ -27,7 +27,7 @@ HEADER_SCHEMA = (
     f"category:{_CODED},composer:{_PARTY},"
     f"context:struct<start_time:{_ID},end_time:{_ID},setting:{_CODED},health_care_facility:{_PARTY},"
     f"participations:array<struct<function:{_ID},performer:{_PARTY}>>>,"
-    "content:array<struct<_type:string>>>"
+    "content:array<struct<_type:string>>,_corrupt_record:string>"
 )
 
 HEADER_COLUMNS = [
@@ -64,7 +64,8 @@ def parse_header(feed: DataFrame) -> DataFrame:
         F.ltrim(F.col("body")).startswith("{").alias("_object"),
     )
     h = F.col("_h")
-    ok = F.coalesce((h["_type"] == "COMPOSITION") & F.col("_object"), F.lit(False))
+    # A document cut off within a nested member still yields the members before it; only the corrupt record tells.
+    ok = F.coalesce((h["_type"] == "COMPOSITION") & h["_corrupt_record"].isNull() & F.col("_object"), F.lit(False))
 
     def keep(c):
         return F.when(ok, c)
