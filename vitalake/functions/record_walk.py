@@ -50,6 +50,12 @@ NODE_SCHEMA = ", ".join(f"{n} {t}" for n, t in NODE_COLUMNS)
 TIME_COLUMNS = [("uid", "string"), ("instance_path", "string"), ("raw", "string")]
 TIME_SCHEMA = ", ".join(f"{n} {t}" for n, t in TIME_COLUMNS)
 
+CONTAINER_COLUMNS = [
+    ("uid", "string"), ("template_id", "string"), ("instance_path", "string"), ("path", "string"), ("size", "int"),
+    ("members", "array<string>"), ("repeated", "boolean"),
+]
+CONTAINER_SCHEMA = ", ".join(f"{n} {t}" for n, t in CONTAINER_COLUMNS)
+
 # Members whose object value holds a date-time in its "value" member.
 TIME_MEMBERS = ("time", "origin", "start_time", "end_time")
 
@@ -174,12 +180,39 @@ def walk_times(doc) -> list[tuple]:
     return rows
 
 
-def parse_composition(body):
+def walk_containers(doc, wanted: set[str]) -> list[tuple]:
+    """(instance_path, path, size, node ids, repeated) of the arrays at the paths ``wanted`` that nodes hold.
+
+    ``instance_path`` is the holding node's. ``repeated`` tells whether two members are equal as JSON values.
+    """
+    rows, stack = [], [(doc, "/", "/")]
+    while stack:
+        obj, ip, p = stack.pop()
+        base = "" if p == "/" else p
+        if isinstance(obj.get("archetype_node_id"), str):
+            for key, val in obj.items():
+                if isinstance(val, list) and f"{base}/{key}" in wanted:
+                    ids = [_str(x.get("archetype_node_id")) if isinstance(x, dict) else None for x in val]
+                    distinct = {json.dumps(x, sort_keys=True) for x in val}
+                    rows.append((ip, f"{base}/{key}", len(val), ids, len(distinct) < len(val)))
+        for child, cip, cp, _ in _children(obj, ip, p):
+            if any(leads_to(cp, w) for w in wanted):
+                stack.append((child, cip, cp))
+    return rows
+
+
+def number(text: str):
+    """A JSON number with a point or exponent; whole ones become integers, so that 1.0 equals 1."""
+    x = float(text)
+    return int(x) if x.is_integer() else x
+
+
+def parse_composition(body, parse_float=None):
     """The parsed document when the body is a JSON object of ``_type`` COMPOSITION, else None."""
     if not isinstance(body, str):
         return None
     try:
-        doc = json.loads(body)
+        doc = json.loads(body, parse_float=parse_float)
     except ValueError:
         return None
     if isinstance(doc, dict) and doc.get("_type") == "COMPOSITION":
@@ -225,3 +258,14 @@ def times_of_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 ips.append(ip)
                 raws.append(raw)
         yield pd.DataFrame({"uid": uids, "instance_path": ips, "raw": raws})
+
+
+def containers_of_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """mapInPandas body: (uid, template_id, body, wanted) batches to the arrays at the wanted paths."""
+    for pdf in batches:
+        rows = []
+        for uid, template_id, body, wanted in zip(pdf["uid"], pdf["template_id"], pdf["body"], pdf["wanted"]):
+            doc = parse_composition(body, number)
+            if doc is not None:
+                rows += [(uid, template_id, *row) for row in walk_containers(doc, set(wanted))]
+        yield pd.DataFrame(rows, columns=[n for n, _ in CONTAINER_COLUMNS])

@@ -35,6 +35,10 @@ BINDING_COLUMNS = [
     ("template_id", "string"), ("archetype_id", "string"), ("code", "string"), ("binding_terminology", "string"),
     ("terminology", "string"), ("external_code", "string"),
 ]
+CARDINALITY_COLUMNS = [
+    ("template_id", "string"), ("path", "string"), ("lower", "int"), ("upper", "int"), ("is_ordered", "boolean"),
+    ("is_unique", "boolean"), ("listed", "array<string>"),
+]
 HEADER_COLUMNS = [("template_id", "string"), ("uploaded_at", "timestamp"), ("concept", "string"), ("root_archetype_id", "string")]
 
 
@@ -97,6 +101,22 @@ def _interval(e):
     return lo, hi
 
 
+def _whole_interval(e):
+    """(smallest, largest) whole number in an interval element; an unbounded side is None."""
+    lo, hi = (_int(x) for x in _interval(e))
+    if lo is not None and not _bool(_text(e, "lower_included"), True):
+        lo += 1
+    if hi is not None and not _bool(_text(e, "upper_included"), True):
+        hi -= 1
+    return lo, hi
+
+
+def _member_id(obj):
+    """The node id by which records name an object: an archetype root's is its archetype id."""
+    own = _text(_child(obj, "archetype_id"), "value") if obj.get(XSI_TYPE) == "C_ARCHETYPE_ROOT" else None
+    return own or _text(obj, "node_id") or ""
+
+
 def _code_phrase(obj):
     """The C_CODE_PHRASE constraint below a node's value (or directly given), if any."""
     if obj is None:
@@ -135,11 +155,11 @@ def template_header(root):
 
 
 def walk_template(template_id, root):
-    """(constraints, quantities, terms, bindings) row lists of one parsed template."""
-    cons, quants, terms, binds = [], [], [], []
+    """(constraints, quantities, terms, bindings, cardinalities) row lists of one parsed template."""
+    cons, quants, terms, binds, cards = [], [], [], [], {}
     definition = _child(root, "definition")
     if definition is None:
-        return cons, quants, terms, binds
+        return cons, quants, terms, binds, []
     # stack: element, path, parent row path, existence of the holding attribute, archetype id
     stack = [(definition, "/", None, (None, None), _text(_child(definition, "archetype_id"), "value"), True)]
     while stack:
@@ -210,22 +230,24 @@ def walk_template(template_id, root):
         for attr in reversed(obj.findall(NS + "attributes")):
             name = _text(attr, "rm_attribute_name")
             ex = _interval(_child(attr, "existence"))
-            for ch in reversed(attr.findall(NS + "children")):
-                ch_kind = ch.get(XSI_TYPE)
-                ch_node = _text(ch, "node_id") or ""
-                if ch_kind == "C_ARCHETYPE_ROOT":
-                    step = f"/{name}[{_text(_child(ch, 'archetype_id'), 'value') or ch_node}]"
-                elif ch_node:
-                    step = f"/{name}[{ch_node}]"
-                else:
-                    step = f"/{name}"
+            children = attr.findall(NS + "children")
+            cardinality = _child(attr, "cardinality")
+            if is_row and cardinality is not None:
+                cards.setdefault(f"{base}/{name}", (
+                    *_whole_interval(_child(cardinality, "interval")), _bool(_text(cardinality, "is_ordered"), False),
+                    _bool(_text(cardinality, "is_unique"), False), [i for i in map(_member_id, children) if i],
+                ))
+            for ch in reversed(children):
+                ch_id = _member_id(ch)
+                step = f"/{name}[{ch_id}]" if ch_id else f"/{name}"
                 stack.append((ch, base + step, row_path, ex, archetype, False))
-    return cons, quants, terms, binds
+    return cons, quants, terms, binds, [(template_id, path, *card) for path, card in cards.items()]
 
 
-_KIND_INDEX = {"constraints": 0, "quantities": 1, "terms": 2, "bindings": 3}
+_KIND_INDEX = {"constraints": 0, "quantities": 1, "terms": 2, "bindings": 3, "cardinalities": 4}
 _KIND_COLUMNS = {
     "constraints": CONSTRAINT_COLUMNS, "quantities": QUANTITY_COLUMNS, "terms": TERM_COLUMNS, "bindings": BINDING_COLUMNS,
+    "cardinalities": CARDINALITY_COLUMNS,
 }
 
 

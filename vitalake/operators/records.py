@@ -34,6 +34,13 @@ class RecordSet:
             read_table(spark, root, "template_docs"),
         )
 
+    @classmethod
+    def from_store(cls, store: DataFrame, status_feed: DataFrame, template_docs: DataFrame) -> "RecordSet":
+        """The record set over compositions that are already judged and stored."""
+        records = cls(store, status_feed, template_docs)
+        records.__dict__["judged"] = store.drop("body", "object_id", "version").withColumn("outcome", F.lit("accepted"))
+        return records
+
     @property
     def spark(self) -> SparkSession:
         return self.feed.sparkSession

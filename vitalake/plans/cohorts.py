@@ -5,10 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitalake.functions import release
+from vitalake.functions.identifiers import hmac_sha256_hex
 from vitalake.functions.times import utc_year
 from vitalake.operators import cohorts as K
 from vitalake.operators.nodes import SYSTOLIC_PATH
 from vitalake.operators.records import RecordSet
+from vitalake.runtime import scratch_path, ship_module, stored
+from vitalake.sources.compositions import attach_bodies
+
+ship_module(release)
 
 
 def latest_names(current: DataFrame, id_col: str, name_col: str) -> DataFrame:
@@ -60,3 +66,23 @@ def cohort_counts_by_year(spark: SparkSession, root: str, min_hits: int = K.MIN_
     )
     per = e.groupBy(utc_year(F.col("event_time")).alias("year")).agg(F.count_distinct("ehr_id").alias("n"))
     return K.mask_small_counts(per, "n", min_hits).select(F.col("year").cast("int"), "patients", "masked")
+
+
+def release_cohort_records(spark: SparkSession, root: str, secret: str = "demo-secret", min_hits: int = K.MIN_HITS,
+                           criterion: K.Criterion = K.Criterion(), target: str | None = None) -> DataFrame:
+    """Current compositions of a cohort without direct identifiers, written under ``target``.
+
+    Only patients whose record may be queried take part; if fewer than ``min_hits`` remain, nothing is released. One
+    person has one pseudonym in all documents of one secret.
+    """
+    target = target or scratch_path(spark, "release")
+    rs = RecordSet.from_root(spark, root).materialize("current")
+    members = K.cohort_criterion(rs.ehrs.where("is_queryable"), rs.elements_at(criterion.path), criterion).select("ehr_id").checkpoint()
+    chosen = rs.current.join(members, "ehr_id", "left_semi") if members.count() >= min_hits else rs.current.limit(0)
+    documents = attach_bodies(chosen.select("submission_id", "uid", "ehr_id", "template_id"), rs.feed)
+    clean = documents.select("uid", "ehr_id", "template_id", "body").mapInPandas(lambda batches: release.released_batches(batches, secret), release.RELEASE_SCHEMA)
+    return stored(clean.select(
+        hmac_sha256_hex(secret, F.concat(F.lit("uid|"), F.col("uid"))).alias("pseudo_uid"),
+        hmac_sha256_hex(secret, F.concat(F.lit("ehr|"), F.col("ehr_id"))).alias("pseudo_ehr_id"),
+        "template_id", "body", "parties", "texts_removed",
+    ), f"{target}/documents")

@@ -70,9 +70,13 @@ def import_fhir_observations(spark: SparkSession, root: str, target: str | None
     return kept.withColumnRenamed("measured_at", "effective_time")
 
 
-def onboard_external_readings(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
-    """Device and FHIR readings stored as compositions, one each, and read back from the record store."""
-    target = target or scratch_path(spark, "onboarding")
+def reading_key() -> Column:
+    """What tells readings of all sources apart."""
+    return F.concat_ws("|", "source", "source_key")
+
+
+def store_external_readings(spark: SparkSession, root: str, target: str) -> DataFrame:
+    """Store usable device and FHIR readings as compositions, one each; returns all readings with their status."""
     templates = read_table(spark, root, "template_docs")
     device = device_readings(spark, root).select(F.lit("device_csv").alias("source"), F.concat_ws("#", "path", "line_no").alias("source_key"), "ehr_id", "measured_at",
                                                  F.col("systolic").cast("double"), F.col("diastolic").cast("double"), "position", "comment", "status")
@@ -81,12 +85,18 @@ def onboard_external_readings(spark: SparkSession, root: str, target: str | None
     labels = X.position_labels(template_constraints(templates), template_terms(templates))
     readings = device.unionByName(fhir, allowMissingColumns=True)
     readings = stored(readings.join(labels, F.lower("position") == F.col("label"), "left").drop("label"), f"{target}/readings")
-    ok = readings.where("status = 'ok'")
-    key = F.concat_ws("|", "source", "source_key")
-    store_submissions(X.as_submissions(ok, "reading", key), known_ehr_ids(read_table(spark, root, "ehr_status_feed")), templates.select("template_id"), target)
+    submissions = X.as_submissions(readings.where("status = 'ok'"), "reading", reading_key())
+    store_submissions(submissions, known_ehr_ids(read_table(spark, root, "ehr_status_feed")), templates.select("template_id"), target)
+    return readings
+
+
+def onboard_external_readings(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Device and FHIR readings stored as compositions, one each, and read back from the record store."""
+    target = target or scratch_path(spark, "onboarding")
+    ok = store_external_readings(spark, root, target).where("status = 'ok'")
     accepted = spark.read.parquet(f"{target}/compositions").select("submission_id", "uid", "ehr_id", "template_id", "body")
     events = pivot_observations(walk_nodes(accepted)).drop("ehr_id")
-    named = ok.select(X.submission_id("reading", key).alias("submission_id"), "source", "source_key")
+    named = ok.select(X.submission_id("reading", reading_key()).alias("submission_id"), "source", "source_key")
     return accepted.select("submission_id", "uid", "ehr_id").join(named, "submission_id").join(events, "uid").select(
         "source", "source_key", "uid", "ehr_id", "event_time", "systolic", "diastolic", "position_code", "comment"
     )
@@ -113,13 +123,17 @@ def fill_compositions(spark: SparkSession, root: str) -> DataFrame:
                     iso_instant(F.col("origin_raw")).alias("origin_time"), "body")
 
 
+def write_observations(records: RecordSet, rules: DataFrame, target: str) -> DataFrame:
+    """Write mapped blood-pressure events under ``target`` as rows and as FHIR Observations; returns the rows."""
+    out = stored(X.fhir_export(records.elements, records.bp_events, records.ehrs, rules), f"{target}/events")
+    out.select(X.observation_json(out).alias("value")).write.mode("overwrite").text(f"{target}/observations")
+    return out.drop("_components")
+
+
 def fhir_export(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Blood-pressure events as FHIR Observations, written as newline-delimited JSON under ``target``."""
     target = target or scratch_path(spark, "fhir-export")
-    rs = _bp_records(spark, root)
-    out = stored(X.fhir_export(rs.elements, rs.bp_events, rs.ehrs, read_table(spark, root, "fhir_map_rules")), f"{target}/events")
-    out.select(X.observation_json(out).alias("value")).write.mode("overwrite").text(f"{target}/observations")
-    return out.drop("_components")
+    return write_observations(_bp_records(spark, root), read_table(spark, root, "fhir_map_rules"), target)
 
 
 def fhir_roundtrip(spark: SparkSession, root: str) -> DataFrame:

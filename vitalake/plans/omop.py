@@ -196,6 +196,22 @@ def drug_ingredient_summary(spark: SparkSession, root: str) -> DataFrame:
     return g.join(names, "ingredient_concept_id", "left").select("ingredient_concept_id", "ingredient_name", "exposures", "patients")
 
 
+def bp_change_by_ingredient(spark: SparkSession, root: str, min_hits: int = K.MIN_HITS) -> DataFrame:
+    """Mean change of patients' systolic pressure when they first received each drug ingredient, small groups hidden."""
+    m = mapper(spark, root)
+    exposures = m.drug_exposure.withColumn("start", F.col("drug_exposure_start_datetime"))
+    starts = VO.drug_ingredients(exposures, m.vocab["drug_strength"], carry=("person_id", "start")).groupBy(
+        "person_id", F.col("ingredient_concept_id").alias("concept_id")
+    ).agg(F.min("start").alias("start"))
+    readings = m.records.bp_events.select(O.person_id(F.col("ehr_id")).alias("person_id"), F.col("event_time").alias("time"), F.col("systolic").alias("value"))
+    per = A.change_at_start(starts, readings).groupBy("concept_id").agg(F.count("*").alias("n"), F.avg("change").alias("change"))
+    names = m.vocab["concept"].select("concept_id", "concept_name").dropDuplicates(["concept_id"])
+    return K.mask_small_counts(per, "n", min_hits).join(names, "concept_id", "left").select(
+        F.col("concept_id").alias("ingredient_concept_id"), F.col("concept_name").alias("ingredient_name"), "patients",
+        F.when(~F.col("masked"), F.col("change")).alias("mean_change"), "masked",
+    )
+
+
 def condition_cohort_by_concept_set(spark: SparkSession, root: str, min_hits: int = K.MIN_HITS) -> DataFrame:
     m = mapper(spark, root)
     seeds = VO.default_condition_seeds(m.vocab["concept"])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from vitalake.operators import validation as V
 from vitalake.operators.records import RecordSet
-from vitalake.runtime import scratch_path
+from vitalake.runtime import scratch_path, stored
 from vitalake.sources import templates as T
 from vitalake.sources.landing import read_table
 
@@ -72,6 +72,29 @@ def validate_event_offsets(spark: SparkSession, root: str) -> DataFrame:
     return V.validate_event_offsets(rs.nodes, ts).select(*V.VIOLATION_COLUMNS)
 
 
+def validate_cardinality(spark: SparkSession, root: str) -> DataFrame:
+    """Broken list cardinalities in clinical records and, under their own templates, in laboratory records."""
+    status = read_table(spark, root, "ehr_status_feed")
+    clinical, laboratory = (
+        RecordSet(read_table(spark, root, feed), status, read_table(spark, root, docs))
+        for feed, docs in (("composition_feed", "template_docs"), ("panel_feed", "panel_templates"))
+    )
+    found = [V.validate_cardinality(rs, T.TemplateSet(rs.template_docs)) for rs in (clinical, laboratory)]
+    return found[0].unionByName(found[1]).select(*V.VIOLATION_COLUMNS)
+
+
+def template_upgrade_impact(spark: SparkSession, root: str) -> DataFrame:
+    """How many stored records each rejected template upload would make invalid or valid."""
+    return V.upgrade_impact(RecordSet.from_root(spark, root))
+
+
+def write_verdicts(records: RecordSet, templates: T.TemplateSet, target: str) -> DataFrame:
+    """Write violation rows and per-composition verdicts under ``target``; returns the verdicts."""
+    violations = V.all_violations(records.nodes, records.elements, records.current, templates)
+    found = stored(violations.select(*V.VIOLATION_COLUMNS), f"{target}/violations")
+    return stored(V.composition_verdicts(records.current, found), f"{target}/verdicts")
+
+
 def validate_compositions(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Write violation rows and per-composition verdicts; invalid compositions are flagged, never dropped.
 
@@ -80,12 +103,7 @@ def validate_compositions(spark: SparkSession, root: str, target: str | None = N
     target = target or scratch_path(spark, "validation")
     rs, ts = _setup(spark, root)
     rs.materialize("current", "nodes")
-    violations = V.all_violations(rs.nodes, rs.elements, rs.current, ts)
-    violations.select(*V.VIOLATION_COLUMNS).write.mode("overwrite").parquet(f"{target}/violations")
-    stored = spark.read.parquet(f"{target}/violations")
-    verdicts = V.composition_verdicts(rs.current, stored)
-    verdicts.write.mode("overwrite").parquet(f"{target}/verdicts")
-    return spark.read.parquet(f"{target}/verdicts")
+    return write_verdicts(rs, ts, target)
 
 
 def data_quality_summary(spark: SparkSession, root: str) -> DataFrame:

@@ -43,7 +43,7 @@ def write_catalogue(template_docs: DataFrame, target: str) -> DataFrame:
 
 
 def _rows(template_docs: DataFrame, kind: str) -> DataFrame:
-    cols = dict(constraints=TW.CONSTRAINT_COLUMNS, quantities=TW.QUANTITY_COLUMNS, terms=TW.TERM_COLUMNS, bindings=TW.BINDING_COLUMNS)[kind]
+    cols = dict(constraints=TW.CONSTRAINT_COLUMNS, quantities=TW.QUANTITY_COLUMNS, terms=TW.TERM_COLUMNS, bindings=TW.BINDING_COLUMNS, cardinalities=TW.CARDINALITY_COLUMNS)[kind]
     return catalogue(template_docs).select("template_id", "opt_xml").mapInPandas(TW.rows_of_batches(kind), TW.schema(cols))
 
 
@@ -63,6 +63,11 @@ def template_bindings(template_docs: DataFrame) -> DataFrame:
     return _rows(template_docs, "bindings")
 
 
+def template_cardinalities(template_docs: DataFrame) -> DataFrame:
+    """Size, order and uniqueness that templates demand of list attributes, with the node ids that they list there."""
+    return _rows(template_docs, "cardinalities")
+
+
 def template_archetypes(constraints: DataFrame) -> DataFrame:
     """(template_id, archetype_id) of every archetype a template defines (its archetype roots)."""
     last = F.regexp_extract(F.col("path"), r"\[([^\[\]]+)\]$", 1)
@@ -70,11 +75,7 @@ def template_archetypes(constraints: DataFrame) -> DataFrame:
 
 
 class TemplateSet:
-    """Derived tables of one template upload table, each built once per job.
-
-    The ``small_*`` variants carry a broadcast hint after a count has shown the
-    table to be small (a template catalogue is a few hundred rows per template).
-    """
+    """Derived tables of one template upload table, each built once per job."""
 
     def __init__(self, template_docs: DataFrame):
         self.docs = template_docs
@@ -101,6 +102,10 @@ class TemplateSet:
     def bindings(self) -> DataFrame:
         return self._cached("bindings", lambda: template_bindings(self.docs))
 
+    @property
+    def cardinalities(self) -> DataFrame:
+        return self._cached("cardinalities", lambda: template_cardinalities(self.docs))
+
     @property
     def archetypes(self) -> DataFrame:
         """Archetypes each template defines: its archetype roots and the definition's own."""
