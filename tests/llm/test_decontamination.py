@@ -36,6 +36,22 @@ def test_finds_the_passages_that_a_search_at_every_word_finds(spark):
     assert {(r["doc_id"], r["item_id"]) for r in found} == expected and len(expected) > 60
 
 
+def test_finds_passages_with_a_run_of_changed_words(spark):
+    # (words of the item, first changed word, changed words): 0.8 or more of the shingles stay the same
+    cases = [(59, 29, 2), (59, 0, 6), (59, 53, 6), (100, 47, 6), (300, 136, 28)] * 12
+    items = [text(n) for n, _, _ in cases]
+    docs = []
+    for item, (_, at, n) in zip(items, cases):
+        passage = item[:at] + [f"new{k}" for k in range(n)] + item[at + n :]
+        assert len(shingles(passage) & shingles(item)) / len(shingles(passage) | shingles(item)) >= 0.8
+        docs.append(text(33) + passage + text(20))
+    docs += [text(10) + item[:50] + ["added"] + item[50:] + text(10) for item in items[3::5]]
+    left = spark.createDataFrame([(k, " ".join(d)) for k, d in enumerate(docs)], "doc_id long, text string")
+    right = spark.createDataFrame([(k, " ".join(d)) for k, d in enumerate(items)], "item_id long, text string")
+    found = sorted((r["doc_id"], r["item_id"]) for r in find_leaks(left, right).collect())
+    assert found == [*((k, k) for k in range(60)), *((60 + k, 3 + 5 * k) for k in range(12))]
+
+
 def test_odd_rows_and_empty_tables(spark):
     item = " ".join(text(20))
     docs = spark.createDataFrame([(1, None), (2, ""), (3, "word"), (4, item), (4, item), (None, item), (5, "pad " * 100001 + item)], "doc_id long, text string")

@@ -1,141 +1,116 @@
 """Benchmark decontamination: which texts hold passages of benchmark items.
 
-Item-sized windows slide over every text, four words at a time. A window's SimHash has a bit for each of 64 bit
-positions of its word hashes: the majority of its words. The benchmark side is small, so each item gives the
-fingerprint of a window at each of four successive offsets, and whatever the place of a copied passage, one of the
-text's windows coincides with one of the item's. Fingerprints are cut into four blocks of 16 bits; two that differ in
-at most 7 bits have a block that differs in at most one, so looking up every block and its one-bit neighbours finds
-all fingerprints within that radius. Each candidate is then compared word for word: the weighted Jaccard similarity
-of five-word shingles between the item and the passage of its length, where a shingle counts less the more items
-hold it.
+An item matches a passage of its length if the weighted Jaccard similarity of their five-word shingles is high enough,
+where a shingle counts less the more items hold it. The search misses none of these passages: a passage without any of
+an item's anchors, which are its rarest shingles with together more than ``1 - similarity`` of its weight, shares too
+little with the item. So the anchors of all items are looked up in every text, and around each that is found, every
+passage of the item's length is compared, whichever words before or after it were changed, added or left out.
 """
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections import defaultdict
 from functools import reduce
-from math import log
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitalake.llm.text_arrays import SHINGLE_WORDS, Words, map_texts, words
+from vitalake.llm.text_arrays import SHINGLE_WORDS, Finder, map_texts, shingles, words
 
 SIMILARITY = 0.8
-STEP = 4  # words between windows
-RADIUS = 7
-BITS, BLOCKS = 64, 4
-SIZES = [STEP * k for k in (1, 2, 3, 4, 5, 7, 9, 12, 16, 22, 30, 40, 55, 75, 100, 140, 190, 260, 350, 480, 650, 900)]
+LEAST_WORDS = 7  # of an item that can be told from chance
 BENCHMARK_BYTES = 4 << 20  # benchmark text sent to tasks at once; a larger benchmark takes more passes
 
 
-def windows(w: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sums of word-hash bits up to each step, with the first step of each text and the number of its full steps."""
-    full = np.diff(w.first) // STEP
-    begin = np.concatenate([[0], np.cumsum(full)])
-    step_text = np.repeat(np.arange(len(full)), full)
-    at = w.first[step_text] + (np.arange(begin[-1]) - begin[step_text]) * STEP
-    sums = np.zeros((len(at) + 1, BITS), np.int32)
-    votes = np.zeros((len(at), BITS), np.uint8)
-    for k in range(STEP):
-        votes += np.unpackbits(w.code[at + k].view(np.uint8).reshape(-1, 8), axis=1)
-    np.cumsum(votes, axis=0, out=sums[1:])
-    return sums, begin, full
-
-
-def fingerprints(sums: np.ndarray, start: np.ndarray, size: int) -> np.ndarray:
-    """SimHash of the windows of ``size`` words that begin at the steps ``start``."""
-    majority = sums[start + size // STEP] - sums[start] > size // 2
-    return np.packbits(majority, axis=1).view(np.uint64).reshape(-1)
-
-
-def blocks(prints: np.ndarray) -> np.ndarray:
-    return prints.view(np.uint16).reshape(-1, BLOCKS)
-
-
 class Benchmark:
-    """Items with their fingerprints by window size, and the block index over them."""
-
-    def __init__(self, items: list[tuple[int, str]]):
-        self.ids = [i for i, _ in items]
-        self.codes = [words(pa.array([text])).code for _, text in items]
-        held = Counter(s for code in self.codes for s in set(shingle_list(code)))
-        self.weight = {s: 1 / (1 + log(n)) for s, n in held.items()}
-        by_size = defaultdict(list)
-        for k, code in enumerate(self.codes):
-            fitting = [s for s in SIZES if s + STEP - 1 <= len(code)]
-            for offset in range(STEP if fitting else 0):
-                part = Words(None, None, None, None, code[offset:], None, np.array([0, len(code) - offset]))
-                by_size[fitting[-1]].append((int(fingerprints(windows(part)[0], np.zeros(1, np.int64), fitting[-1])[0]), k, offset))
-        self.by_size = {}
-        near = np.concatenate([[0], 1 << np.arange(16)]).astype(np.uint16)
-        for size, found in by_size.items():
-            prints = np.array([p for p, _, _ in found], np.uint64)
-            index = np.zeros((BLOCKS, 1 << 16), bool)
-            for b in range(BLOCKS):
-                index[b, (blocks(prints)[:, b, None] ^ near).ravel()] = True
-            self.by_size[size] = (prints, [(k, offset) for _, k, offset in found], index)
-
-
-def shingle_list(code: np.ndarray) -> list[bytes]:
-    """Runs of SHINGLE_WORDS words; fewer words make one run."""
-    data = code.tobytes()
-    return [data[8 * k : 8 * (k + SHINGLE_WORDS)] for k in range(max(1, len(code) - SHINGLE_WORDS + 1))]
-
-
-def weighted_similarity(x: np.ndarray, y: np.ndarray, weight: dict[bytes, float]) -> float:
-    """Weighted Jaccard similarity of the shingles of two runs of words; an unknown shingle weighs 1."""
-    a, b = Counter(shingle_list(x)), Counter(shingle_list(y))
-    both = sum(weight.get(s, 1.0) * n for s, n in (a & b).items())
-    return both / sum(weight.get(s, 1.0) * n for s, n in (a | b).items())
-
-
-def leaks(batch: pa.RecordBatch, benchmark: Benchmark, similarity: float) -> list[tuple]:
-    """(row, item, first word, words, similarity) of each passage of ``batch`` that matches an item."""
+    """Items as weighted shingles, and the index of their anchors."""
+
+    def __init__(self, items: list[tuple[int, str]], similarity: float):
+        self.ids, self.similarity = [i for i, _ in items], similarity
+        w = words(pa.array([text for _, text in items], pa.string()))
+        self.n_words = np.diff(w.first)
+        row, code = shingles(w)
+        self.finder = Finder(code)
+        found, self.times = np.unique(np.stack([row, np.searchsorted(self.finder.wanted, code)]), axis=1, return_counts=True)
+        item, self.shingle = found
+        self.first = np.searchsorted(item, np.arange(len(items) + 1))
+        self.weight = 1 / (1 + np.log(np.bincount(self.shingle, minlength=len(self.finder.wanted))))
+        weight = self.weight[self.shingle] * self.times
+        self.total = np.bincount(item, weight, len(items))
+        order = np.lexsort((-self.weight[self.shingle], item))
+        item, shingle, weight = item[order], self.shingle[order], weight[order]
+        before = np.cumsum(weight) - weight - (np.cumsum(self.total) - self.total)[item]
+        anchor = (before <= (1 - similarity) * self.total[item] + 1e-6) & (self.n_words[item] >= LEAST_WORDS)
+        order = np.argsort(shingle[anchor], kind="stable")
+        self.anchor_item = item[anchor][order]
+        self.anchor_first = np.searchsorted(shingle[anchor][order], np.arange(len(self.finder.wanted) + 1))
+
+    def similarities(self, item: int, shingle: np.ndarray, weight: np.ndarray, size: int) -> np.ndarray:
+        """Similarity of ``item`` and each run of ``size`` of these shingles; an unknown shingle is -1 and weighs 1."""
+        part = slice(self.first[item], self.first[item + 1])
+        times = dict(zip(self.shingle[part].tolist(), self.times[part].tolist()))
+        held: dict[int, int] = defaultdict(int)
+        both, common = 0.0, []
+        run, weights = shingle.tolist(), weight.tolist()
+        for k, new in enumerate(run):
+            if new in times:
+                held[new] += 1
+                if held[new] <= times[new]:
+                    both += weights[k]
+            if k >= size and (old := run[k - size]) in times:
+                if held[old] <= times[old]:
+                    both -= weights[k - size]
+                held[old] -= 1
+            common.append(both)
+        sums = np.concatenate([[0], np.cumsum(weight)])
+        shared = np.array(common[size - 1 :])
+        return shared / (self.total[item] + sums[size:] - sums[:-size] - shared)
+
+
+def leaks(batch: pa.RecordBatch, benchmark: Benchmark) -> list[tuple]:
+    """(row, item, first word, words, similarity) of each passage of ``batch`` that matches an item.
+
+    Of matching passages that overlap, the most similar one counts.
+    """
     w = words(batch.column("text"))
-    sums, begin, full = windows(w)
-    text = np.repeat(np.arange(len(full)), full)
-    place = np.arange(len(text)) - begin[text]
-    best: dict[tuple, tuple] = {}
-    for size, (prints, origin, index) in benchmark.by_size.items():
-        start = np.flatnonzero(place + size // STEP <= full[text])
-        # sums holds one row for each step, so a window within a text never meets another text's votes
-        found = fingerprints(sums, start, size)
-        part = blocks(found)
-        maybe = np.flatnonzero(index[0, part[:, 0]] | index[1, part[:, 1]] | index[2, part[:, 2]] | index[3, part[:, 3]])
-        for cut in range(0, len(maybe), 1 << 14):
-            some = maybe[cut : cut + (1 << 14)]
-            for first in range(0, len(prints), 256):
-                near = np.bitwise_count(found[some, None] ^ prints[None, first : first + 256]) <= RADIUS
-                for i, j in zip(*np.nonzero(near)):
-                    item, offset = origin[first + j]
-                    step = start[some[i]]
-                    row, code = int(text[step]), benchmark.codes[item]
-                    at = int(place[step]) * STEP - offset
-                    at = max(0, min(at, int(w.first[row + 1] - w.first[row]) - len(code)))
-                    if (row, item, at) not in best:
-                        passage = w.code[w.first[row] + at : min(w.first[row] + at + len(code), w.first[row + 1])]
-                        best[row, item, at] = (len(passage), weighted_similarity(code, passage, benchmark.weight))
-    kept: list[tuple] = []
-    for (row, item, at), (n, s) in sorted(best.items()):
-        if s < similarity:
-            continue
-        if kept and kept[-1][:2] == (row, item) and at < kept[-1][2] + n:  # the same passage, met at a neighbouring word
-            if s <= kept[-1][4]:
-                continue
-            kept.pop()
-        kept.append((row, item, at, n, s))
-    return [(row, benchmark.ids[item], *rest) for row, item, *rest in kept]
-
-
-def benchmarks(items: DataFrame) -> list[Benchmark]:
+    row, code = shingles(w)
+    begin = np.searchsorted(row, np.arange(batch.num_rows + 1))
+    place, which = benchmark.finder(code)
+    shingle, weight = np.full(len(code), -1), np.ones(len(code))
+    shingle[place], weight[place] = which, benchmark.weight[which]
+
+    n = benchmark.anchor_first[which + 1] - benchmark.anchor_first[which]
+    hit = np.repeat(place, n)
+    item = benchmark.anchor_item[np.arange(len(hit)) + np.repeat(benchmark.anchor_first[which] - (np.cumsum(n) - n), n)]
+    order = np.lexsort((hit, item))
+    hit, item = hit[order], item[order]
+    # Anchors so far apart that no passage around one overlaps a passage around the other are looked at on their own.
+    apart = (np.diff(item) != 0) | (np.diff(row[hit]) != 0) | (np.diff(hit) >= 2 * benchmark.n_words[item[1:]])
+    cuts = np.concatenate([[0], np.flatnonzero(apart) + 1, [len(hit)]]) if len(hit) else np.zeros(1, np.int64)
+
+    out = []
+    for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
+        i, r = int(item[a]), int(row[hit[a]])
+        length = int(min(benchmark.n_words[i], w.first[r + 1] - w.first[r]))
+        size = max(1, length - SHINGLE_WORDS + 1)
+        start, last = max(begin[r], hit[a] - size + 1), min(hit[b - 1], begin[r + 1] - size)
+        found = benchmark.similarities(i, shingle[start : last + size], weight[start : last + size], size)
+        free = found >= benchmark.similarity - 1e-9
+        for k in np.argsort(-found, kind="stable")[: np.count_nonzero(free)].tolist():
+            if free[k]:
+                free[max(0, k - length + 1) : k + length] = False
+                out.append((r, benchmark.ids[i], int(start - begin[r]) + k, length, float(found[k])))
+    return sorted(out, key=lambda x: x[0])
+
+
+def benchmarks(items: DataFrame, similarity: float) -> list[Benchmark]:
     """The index of all items, in parts of about BENCHMARK_BYTES of text."""
     items = items.where("text is not null and item_id is not null").select(F.col("item_id").cast("long").alias("item_id"), "text").distinct()
     parts = 1 + (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BENCHMARK_BYTES
     part = lambda k: items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == k).collect()
-    return [Benchmark(sorted((r["item_id"], r["text"]) for r in part(k))) for k in range(parts)]
+    return [Benchmark(sorted((r["item_id"], r["text"]) for r in part(k)), similarity) for k in range(parts)]
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -150,14 +125,14 @@ def find_leaks(docs: DataFrame, items: DataFrame, similarity: float = SIMILARITY
 
     def scan(benchmark: Benchmark) -> DataFrame:
         def run(batch: pa.RecordBatch) -> pa.RecordBatch | None:
-            if not (rows := leaks(batch, benchmark, similarity)):
+            if not (rows := leaks(batch, benchmark)):
                 return None
             columns = [pa.array([r[c] for r in rows]) for c in range(5)]
             return pa.RecordBatch.from_arrays([batch.column("doc_id").take(columns[0]), *columns[1:]], names=[x.split()[0] for x in schema.split(", ")])
 
         return map_texts(docs, run, schema)
 
-    return reduce(DataFrame.unionByName, map(scan, benchmarks(items)))
+    return reduce(DataFrame.unionByName, map(scan, benchmarks(items, similarity)))
 
 
 def without_leaks(docs: DataFrame, items: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -166,11 +141,11 @@ def without_leaks(docs: DataFrame, items: DataFrame, similarity: float = SIMILAR
     def clean(benchmark: Benchmark):
         def run(batch: pa.RecordBatch) -> pa.RecordBatch:
             keep = np.ones(batch.num_rows, bool)
-            keep[[row for row, *_ in leaks(batch, benchmark, similarity)]] = False
+            keep[[row for row, *_ in leaks(batch, benchmark)]] = False
             return batch.filter(pa.array(keep))
 
         return run
 
-    for benchmark in benchmarks(items):
+    for benchmark in benchmarks(items, similarity):
         docs = map_texts(docs, clean(benchmark), docs.schema)
     return docs
