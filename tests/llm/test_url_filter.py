@@ -1,4 +1,5 @@
 import re
+from itertools import product
 
 from vitalake.llm.url_filter import RULES, Segmenter, judge_urls
 
@@ -46,3 +47,11 @@ def test_known_unwanted_names_are_blocked_and_ordinary_ones_allowed(spark):
     rows = [(k, u, "<p>free win school news</p>") for k, u in enumerate(urls)]
     found = {r["page_id"]: r["verdict"] for r in judge_urls(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert found == {0: "block", 1: "block", 2: "allow", 3: "allow"}
+
+
+def test_rare_words_keep_host_names_whole_among_many_words(spark):
+    common = " ".join("".join(x) for x in product("bcdfghjklmnpqrst", repeat=4))  # 65,536 made-up words
+    html = [common, common, common, "a " * 10 + "abetting abetting"]
+    rows = [(k, "http://abetting.org/", h) for k, h in enumerate(html)]
+    found = judge_urls(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert [r["verdict"] for r in found] == ["allow"] * 4

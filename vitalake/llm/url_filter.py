@@ -5,21 +5,21 @@ decides. Other URLs are judged by a multinomial naive Bayes model of host and pa
 unwanted sites are named for and from the URLs that rules decide, without the words that the rule itself names; URLs
 that differ only in numbers count once, so a large site has no more say than a small one. Host names are often words
 written together, so each part of a host is first split into words: of all splits the Viterbi search takes the one
-whose words are likeliest by their counts in the pages.
+whose words are likeliest by their counts in the pages. Counts and weights stay tables, joined to the parts of hosts and
+to the tokens of URLs, so that the rarest ones count too.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections import Counter
-from functools import lru_cache
+from collections import Counter, defaultdict
+from functools import reduce
 
 import pandas as pd
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitalake.llm.quality import kth_largest
 from vitalake.llm.tables import stored
 
 # (verdict, host, path): the list that the corpus is filtered by.
@@ -39,7 +39,6 @@ UNWANTED = [
 UNWANTED_SHARE = 0.01  # of all blocked words that each of them is taken to be
 CERTAINTY = 0.9  # probability from which the model blocks
 
-VOCABULARY = 50_000  # most frequent words that host names are split into, and tokens that the model weighs
 LONGEST_WORD = 24
 WORD = re.compile(r"[^\W\d_]+")
 
@@ -65,19 +64,8 @@ def with_rule(urls: DataFrame, rules: list[tuple[str, str, str]]) -> DataFrame:
     return urls.select("*", rule.alias("rule"), verdict.alias("verdict"))
 
 
-def most_frequent(counts: DataFrame, k: int) -> list[Row]:
-    """The rows of ``counts`` with the highest ``n``: all if there are at most ``k``, else those above the k-th.
-
-    The k-th count is found by histograms, so the driver never gets more than ``k`` rows.
-    """
-    counts = stored(counts, "counts")
-    if counts.count() > k:
-        counts = counts.where(F.col("n") > kth_largest(counts.select(F.col("n").cast("double").alias("n")), k))
-    return counts.collect()
-
-
-def word_counts(pages: DataFrame) -> dict[str, int]:
-    """The most frequent words of all pages' HTML, tags left out."""
+def word_counts(pages: DataFrame) -> DataFrame:
+    """(word, n) of every word of all pages' HTML that a host name can be split into, tags left out."""
 
     def count(batches):
         for batch in batches:
@@ -87,19 +75,18 @@ def word_counts(pages: DataFrame) -> dict[str, int]:
             yield pd.DataFrame({"word": list(n), "n": list(n.values())}).astype({"word": str, "n": "int64"})
 
     counts = pages.select("html").mapInPandas(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return {r["word"]: r["n"] for r in most_frequent(counts.where(F.length("word") <= LONGEST_WORD), VOCABULARY)}
+    return counts.where(F.length("word") <= LONGEST_WORD)
 
 
 class Segmenter:
-    """Splits joined words by a unigram model."""
+    """Splits joined words by a unigram model; ``total`` is the sum of all counts if ``counts`` holds only some."""
 
-    def __init__(self, counts: dict[str, int]):
-        total = sum(counts.values()) + 1
+    def __init__(self, counts: dict[str, int], total: int | None = None):
+        total = (sum(counts.values()) if total is None else total) + 1
         self.cost = {w: math.log(total / n) for w, n in counts.items()}
         self.unknown = math.log(total)
-        self.split = lru_cache(1 << 16)(self._split)
 
-    def _split(self, name: str) -> tuple[str, ...]:
+    def split(self, name: str) -> tuple[str, ...]:
         """The likeliest split; an unknown word costs more the longer it is."""
         best = [(0.0, 0)]
         for end in range(1, len(name) + 1):
@@ -111,18 +98,76 @@ class Segmenter:
             end = best[end][1]
         return tuple(reversed(words))
 
-    def __getstate__(self):
-        return self.cost, self.unknown
 
-    def __setstate__(self, state):
-        self.cost, self.unknown = state
-        self.split = lru_cache(1 << 16)(self._split)
+def host_tokens(hosts: DataFrame, counts: DataFrame) -> DataFrame:
+    """(host, token): the words of each of the distinct ``hosts``, marked ``h:``, each once."""
+    counts = stored(counts, "word-counts")
+    total, usual = counts.agg(F.sum("n"), F.max("n")).first()
+    usual = usual or 1
+    total = (total or 0) + usual * len(UNWANTED)
+
+    def pieces(batches):
+        for batch in batches:
+            for at in range(0, len(batch), 1000):
+                rows = []
+                for host in batch["host"][at : at + 1000]:
+                    rows += {(host, part[a:b]) for part in WORD.findall(host) for a in range(len(part)) for b in range(a + 1, min(len(part), a + LONGEST_WORD) + 1)}
+                yield pd.DataFrame(rows, columns=["host", "word"]).astype(str)
+
+    def split(batches):
+        for batch in batches:
+            rows = []
+            for host, known in zip(batch["host"], batch["known"]):
+                segmenter = Segmenter({r["word"]: r["n"] for r in known} | {w: usual for w in UNWANTED}, total)
+                rows += [(host, "h:" + w) for w in {w for part in WORD.findall(host) for w in segmenter.split(part)}]
+            yield pd.DataFrame(rows, columns=["host", "token"]).astype(str)
+
+    known = hosts.mapInPandas(pieces, "host string, word string").join(counts, "word").select("host", F.struct("word", "n").alias("x"))
+    # A host without any counted piece has words of its own too.
+    every = known.unionByName(hosts.select("host", F.lit(None).cast(known.schema["x"].dataType).alias("x")))
+    return every.groupBy("host").agg(F.collect_list("x").alias("known")).mapInPandas(split, "host string, token string")
+
+
+def path_words(path: str) -> set[str]:
+    """Words of a path, marked ``p:``; numbers count by their length."""
+    return {"p:" + w for w in WORD.findall(path.lower())} | {f"p:{len(x)} digits" for x in re.findall(r"\d+", path)}
+
 
-    def tokens(self, host: str, path: str) -> list[str]:
-        """Words of host (marked ``h:``) and path (``p:``), each once; numbers count by their length."""
-        found = {"h:" + w for part in WORD.findall(host) for w in self.split(part)}
-        found |= {"p:" + w for w in WORD.findall(path.lower())} | {f"p:{len(x)} digits" for x in re.findall(r"\d+", path)}
-        return sorted(found)
+def path_tokens(paths: DataFrame) -> DataFrame:
+    """The rows of ``paths`` once for each ``token`` of their path."""
+
+    def run(batches):
+        for batch in batches:
+            batch["token"] = [sorted(path_words(path)) for path in batch["path"]]
+            yield batch.explode("token").dropna(subset="token")
+
+    return paths.mapInPandas(run, ", ".join(f"{c} string" for c in [*paths.columns, "token"]))
+
+
+def token_weights(urls: DataFrame, tokens: DataFrame, rules: list[tuple[str, str, str]]) -> DataFrame:
+    """(token, weight) of every token of the URLs that rules decide: the log of how much likelier it is in blocked ones."""
+    own = defaultdict(set)
+    of_host = defaultdict(set)
+    for r in tokens.where(F.col("host").isin([host for _, host, _ in rules])).collect():
+        of_host[r["host"]].add(r["token"])
+    for _, host, path in rules:
+        own[host + path] |= of_host[host] | path_words(path)
+    named = reduce(lambda x, y: x | y, [(F.col("rule") == rule) & F.col("token").isin(sorted(found)) for rule, found in own.items() if found], F.lit(False))
+
+    examples = stored(urls.where("rule is not null").select("host", F.regexp_replace("path", "[0-9]+", "0").alias("path"), "rule", "verdict").distinct(), "url-examples")
+    by_host = examples.groupBy("host", "rule", "verdict").agg(F.count("*").alias("n")).join(tokens, "host")
+    by_path = path_tokens(examples.select("path", "rule", "verdict")).withColumn("n", F.lit(1).cast("long"))
+    seen = by_host.select("rule", "verdict", "token", "n").unionByName(by_path.select("rule", "verdict", "token", "n")).where(~named)
+    side = lambda verdict: F.sum(F.when(F.col("verdict") == verdict, F.col("n")).otherwise(0)).cast("double")
+    counts = stored(seen.groupBy("token").agg(side("block").alias("block"), side("allow").alias("allow")), "url-tokens")
+
+    known = 10 + UNWANTED_SHARE * (counts.agg(F.sum("block")).first()[0] or 0)
+    unwanted = urls.sparkSession.range(1).select(F.explode(F.array(*[F.lit("h:" + w) for w in UNWANTED])).alias("token"), F.lit(float(known)).alias("block"), F.lit(0.0).alias("allow"))
+    counts = counts.unionByName(unwanted).groupBy("token").agg(F.sum("block").alias("block"), F.sum("allow").alias("allow"))
+    block, allow, n = counts.agg(F.sum("block"), F.sum("allow"), F.count("*")).first()
+    # Both sides are brought to the larger one's size, so that a word seen on neither side more than once weighs little.
+    scale = [(max(block, allow) + n) / (x + n) for x in (block, allow)]
+    return counts.select("token", F.log((F.col("block") * scale[0] + 1) / (F.col("allow") * scale[1] + 1)).alias("weight"))
 
 
 def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]] | None = None) -> DataFrame:
@@ -133,36 +178,15 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]] | None = None
     """
     rules = rules or RULES
     urls = with_rule(parsed(pages), rules)
-    words = word_counts(pages)
-    usual = max(words.values(), default=1)
-    segmenter = Segmenter(words | {w: usual for w in UNWANTED})
-
-    own = {host + path: {t for _, h, p in rules for t in segmenter.tokens(h, p) if h + p == host + path} for _, host, path in rules}
-
-    def count(batches):
-        for batch in batches:
-            n = Counter()
-            for host, path, rule, verdict in zip(batch["host"], batch["path"], batch["rule"], batch["verdict"]):
-                n.update((token, verdict == "block") for token in segmenter.tokens(host, path) if token not in own[rule])
-            yield pd.DataFrame([(t, b, c) for (t, b), c in n.items()], columns=["token", "blocked", "n"]).astype({"token": str, "blocked": bool, "n": "int64"})
-
-    examples = urls.where("rule is not null").select("host", F.regexp_replace("path", "[0-9]+", "0").alias("path"), "rule", "verdict").distinct()
-    tokens = examples.mapInPandas(count, "token string, blocked boolean, n long").groupBy("token")
-    totals = tokens.agg(F.sum(F.when(F.col("blocked"), F.col("n")).otherwise(0)).alias("block"), F.sum(F.when(F.col("blocked"), 0).otherwise(F.col("n"))).alias("allow"))
-    counts = {r["token"]: [r["block"], r["allow"]] for r in most_frequent(totals.withColumn("n", F.col("block") + F.col("allow")), VOCABULARY)}
-    known = 10 + UNWANTED_SHARE * sum(b for b, _ in counts.values())
-    for word in UNWANTED:
-        counts.setdefault("h:" + word, [0, 0])[0] += known
-    sums = [sum(x[k] for x in counts.values()) + len(counts) for k in (0, 1)]
-    # Both sides are brought to the larger one's size, so that a word seen on neither side more than once weighs little.
-    scale = [max(sums) / x for x in sums]
-    weights = {t: math.log((b * scale[0] + 1) / (a * scale[1] + 1)) for t, (b, a) in counts.items()}
-    least = math.log(CERTAINTY / (1 - CERTAINTY))
-
-    def judge(batches):
-        for batch in batches:
-            scores = [sum(weights.get(t, 0.0) for t in segmenter.tokens(h, p)) if v is None else 0.0 for h, p, v in zip(batch["host"], batch["path"], batch["verdict"])]
-            batch["verdict"] = [v if v is not None else "block" if s >= least else "allow" for v, s in zip(batch["verdict"], scores)]
-            yield batch
-
-    return urls.mapInPandas(judge, urls.schema)
+    named = pages.sparkSession.range(1).select(F.explode(F.array(*[F.lit(host) for _, host, _ in rules])).alias("host"))
+    hosts = stored(urls.select("host").unionByName(named).distinct(), "hosts")
+    tokens = stored(host_tokens(hosts, word_counts(pages)), "host-tokens")
+    weights = stored(token_weights(urls, tokens, rules), "token-weights")
+
+    undecided = urls.where("rule is null")
+    by_host = tokens.join(weights, "token").groupBy("host").agg(F.sum("weight").alias("host_score"))
+    by_path = path_tokens(undecided.select("path").distinct()).join(weights, "token").groupBy("path").agg(F.sum("weight").alias("path_score"))
+    score = F.coalesce("host_score", F.lit(0.0)) + F.coalesce("path_score", F.lit(0.0))
+    verdict = F.when(score >= math.log(CERTAINTY / (1 - CERTAINTY)), "block").otherwise("allow")
+    judged = undecided.join(by_host, "host", "left").join(by_path, "path", "left").withColumn("verdict", verdict)
+    return urls.where("rule is not null").unionByName(judged.select(urls.columns))
