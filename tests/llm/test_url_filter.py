@@ -55,3 +55,10 @@ def test_rare_words_keep_host_names_whole_among_many_words(spark):
     rows = [(k, "http://abetting.org/", h) for k, h in enumerate(html)]
     found = judge_urls(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
     assert [r["verdict"] for r in found] == ["allow"] * 4
+
+
+def test_ordinary_words_alone_do_not_block_a_host(spark):
+    urls = ["http://family-farm.org/", "http://race-track.org/a", "http://replica-museum.org", "http://student-loans.org/", "http://sussex.org/"]
+    rows = [(k, u, "<p>family race museum student sus</p>") for k, u in enumerate(urls)]
+    found = judge_urls(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r["verdict"] for r in found} == {"allow"}

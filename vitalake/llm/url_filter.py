@@ -31,11 +31,9 @@ RULES = [
     ("block", "net", "/fr/"),
 ]
 
-# Words that sites with gambling, adult, drug, loan, advertising and pirated content are named for.
-UNWANTED = [
-    "adult", "ads", "adserver", "bet", "bets", "betting", "bingo", "casino", "cialis", "crack", "escort", "farm", "gambling", "jackpot", "keygen", "loan", "loans",
-    "lottery", "nude", "payday", "pharma", "pills", "poker", "porn", "replica", "sex", "slots", "spam", "torrent", "track", "tracker", "viagra", "warez", "xxx",
-]
+# Words that sites with gambling, adult, drug, loan, advertising and pirated content are named for. Each is enough to
+# block a host, so words that ordinary hosts are named for too, such as farm, track or loan, are left to what is learnt.
+UNWANTED = ["adserver", "betting", "casino", "cialis", "gambling", "keygen", "payday", "poker", "porn", "viagra", "warez", "xxx"]
 UNWANTED_SHARE = 0.01  # of all blocked words that each of them is taken to be
 CERTAINTY = 0.9  # probability from which the model blocks
 
