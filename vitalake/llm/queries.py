@@ -12,6 +12,7 @@ from vitalake.llm.near_duplicates import near_duplicate_classes
 from vitalake.llm.packing import pack
 from vitalake.llm.personal_data import find_personal_data
 from vitalake.llm.quality import select_good
+from vitalake.llm.sharding import assign_shards
 from vitalake.llm.toxicity import score_toxicity
 from vitalake.llm.url_filter import judge_urls
 from vitalake.llm.vector_search import nearest_vectors
@@ -75,3 +76,8 @@ def license_labels(spark: SparkSession, folder: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document; the labels of a third of them are held out from learning."""
     return score_toxicity(table(spark, folder, "documents"), table(spark, folder, "labels"), document_hash() % 3 != 1)
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """The shard of every document among 24, its place there, and its shard among 25."""
+    return assign_shards(table(spark, folder, "documents"), 24)
