@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitalake.llm.collocations import mine_collocations
 from vitalake.llm.decontamination import find_leaks
 from vitalake.llm.languages import predict_languages
 from vitalake.llm.licenses import scan_licenses
@@ -81,3 +82,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """The shard of every document among 24, its place there, and its shard among 25."""
     return assign_shards(table(spark, folder, "documents"), 24)
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest fixed phrases of each language."""
+    return mine_collocations(table(spark, folder, "documents"))

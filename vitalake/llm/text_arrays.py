@@ -63,11 +63,11 @@ def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return text, begin - begin[0]
 
 
-def words(texts: pa.Array) -> Words:
-    """Split ``texts`` into words."""
+def words(texts: pa.Array, is_word: np.ndarray = IS_WORD) -> Words:
+    """Split ``texts`` into words: runs of bytes for which the table ``is_word`` holds true."""
     text, begin = utf8(texts)
     text = LOWER[text]
-    inside = IS_WORD[text]
+    inside = is_word[text]
     edge = np.zeros(len(text) + 1, bool)
     edge[begin] = True
     before, after = np.concatenate([[False], inside[:-1]]), np.concatenate([inside[1:], [False]])
