@@ -23,8 +23,8 @@ from vitalake.llm.tables import IdFilter, places, stored
 from vitalake.llm.text_arrays import LOWER, Words, mix, slices, words
 
 LONGEST = 5  # words of a phrase
-RANGE_BYTES = 1 << 25  # text whose cells, or phrases, one range holds
-HELD_CODES = 1 << 23  # hashed phrases that a task gathers before it counts and sends them
+RANGE_BYTES = 1 << 23  # text whose cells, or phrases, one range holds
+HELD_CODES = 1 << 21  # hashed phrases that a task gathers before it counts and sends them
 HELD_PHRASES = 1 << 19  # different frequent phrases that a task gathers before it sends their automata
 UNKNOWN = "und"
 
@@ -62,6 +62,12 @@ def unpacked(data: bytes) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<u4").ravel().astype(np.uint64)
 
 
+def added_up(codes: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Each code once, with the sum of its counts."""
+    code, at = np.unique(np.concatenate(codes), return_inverse=True)
+    return code, np.bincount(at, np.concatenate(counts)).astype(np.int64)
+
+
 def languages(batch: pa.RecordBatch) -> list[str]:
     return batch.column("lang").fill_null(UNKNOWN).to_pylist()
 
@@ -70,7 +76,12 @@ def frequent_cells(docs: DataFrame, least: int, bits: int) -> DataFrame:
     """(doc_id) of every cell that at least ``least`` phrases fall into; its upper ``bits`` are its range."""
 
     def count(codes: list[np.ndarray]) -> pa.RecordBatch:
-        cells, n = np.unique(np.concatenate(codes) >> np.uint64(32 - bits), return_counts=True)
+        cells = np.concatenate(codes)
+        codes.clear()
+        cells >>= np.uint64(32 - bits)
+        cells.sort()
+        new = np.flatnonzero(np.concatenate([[True], cells[1:] != cells[:-1]]))
+        cells, n = cells[new], np.diff(new, append=len(cells))
         cut = np.searchsorted(cells, np.arange((1 << bits) + 1, dtype=np.uint64) << np.uint64(32))
         parts = [(k, a, b) for k, (a, b) in enumerate(zip(cut[:-1], cut[1:])) if b > a]
         steps = [np.diff(cells[a:b] & np.uint64(0xFFFFFFFF), prepend=np.uint64(0)) for _, a, b in parts]
@@ -90,9 +101,9 @@ def frequent_cells(docs: DataFrame, least: int, bits: int) -> DataFrame:
             yield count(held)
 
     def frequent(part: int, cells: list[np.ndarray], counts: list[np.ndarray]) -> pa.RecordBatch:
-        cells, counts = np.concatenate(cells), np.concatenate(counts)
-        order = np.argsort(cells, kind="stable")
-        cells, sums = cells[order], np.concatenate([[0], np.cumsum(counts[order])])
+        both = np.concatenate([cell << np.uint64(32) | n for cell, n in zip(cells, counts)])
+        both.sort()
+        cells, sums = both >> np.uint64(32), np.concatenate([[0], np.cumsum(both & np.uint64(0xFFFFFFFF), dtype=np.int64)])
         new = np.flatnonzero(np.concatenate([[True], cells[1:] != cells[:-1]]))
         often = np.diff(sums[np.append(new, len(cells))]) >= least
         return pa.RecordBatch.from_arrays([pa.array((cells[new[often]] | np.uint64(part) << np.uint64(32)).astype(np.int64))], names=["doc_id"])
@@ -105,7 +116,7 @@ def frequent_cells(docs: DataFrame, least: int, bits: int) -> DataFrame:
                     if cells:
                         yield frequent(at, cells, counts)
                     at, cells, counts = part, [], []
-                cells.append(np.cumsum(unpacked(steps)))
+                cells.append(np.cumsum(unpacked(steps), dtype=np.uint64))
                 counts.append(unpacked(n))
         if cells:
             yield frequent(at, cells, counts)
@@ -129,15 +140,15 @@ def shard_automata(docs: DataFrame, cells: IdFilter, bits: int, ranges: int) ->
     def build(keys: dict[int, tuple], codes: list[np.ndarray], counts: list[np.ndarray], total: dict[str, int]) -> pa.RecordBatch:
         found: dict[int, list] = {}
         if codes:
-            code, at = np.unique(np.concatenate(codes), return_inverse=True)
-            for key, n in zip(map(keys.__getitem__, code.tolist()), np.bincount(at, np.concatenate(counts)).astype(np.int64).tolist()):
+            code, total_n = added_up(codes, counts)
+            for key, n in zip(map(keys.__getitem__, code.tolist()), total_n.tolist()):
                 found.setdefault(prefix_range(key[0], key[1:], ranges), []).append((key, n))
         for lang, n in total.items():
             found.setdefault(prefix_range(lang, (), ranges), []).append(((lang,), n))
         return automaton_rows((part, CountTransducer.build(sorted(entries))) for part, entries in found.items())
 
     def run(batches):
-        keys, codes, counts, total = {}, [], [], {}
+        keys, codes, counts, total, known = {}, [], [], {}, {}
         for part in slices(batches):
             langs = languages(part)
             w, starts, hashes = phrase_codes(part.column("text"), langs)
@@ -156,10 +167,13 @@ def shard_automata(docs: DataFrame, cells: IdFilter, bits: int, ranges: int) ->
                 counts.append(n)
                 for c, k in zip(code.tolist(), start[hit][place].tolist()):
                     if c not in keys:
-                        keys[c] = (langs[w.row[k]], *(w.text[a:b].tobytes().decode() for a, b in zip(w.start[k : k + length], w.end[k : k + length])))
-            if len(keys) > HELD_PHRASES or sum(map(len, codes)) > HELD_CODES:
+                        key = (langs[w.row[k]], *(w.text[a:b].tobytes().decode() for a, b in zip(w.start[k : k + length], w.end[k : k + length])))
+                        keys[c] = tuple(known.setdefault(x, x) for x in key)  # each word is held once
+            if len(keys) > HELD_PHRASES:
                 yield build(keys, codes, counts, total)
-                keys, codes, counts, total = {}, [], [], {}
+                keys, codes, counts, total, known = {}, [], [], {}, {}
+            elif sum(map(len, codes)) > HELD_CODES:
+                codes, counts = ([x] for x in added_up(codes, counts))
         yield build(keys, codes, counts, total)
 
     return docs.mapInArrow(run, "part int, " + CountTransducer.SCHEMA)
