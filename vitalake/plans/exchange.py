@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from vitalake.functions.document_fold import Fold
+from vitalake.functions.identifiers import stable_id
+from vitalake.functions.times import iso_instant
 from vitalake.operators import exchange as X
+from vitalake.operators.mapped_import import build_documents, read_documents, read_template
 from vitalake.operators.nodes import BP_EVENT_PATH, pivot_observations, walk_nodes
 from vitalake.operators.records import RecordSet
 from vitalake.runtime import scratch_path, stored
@@ -13,7 +17,8 @@ from vitalake.sources.compositions import store_submissions
 from vitalake.sources.device_csv import import_device_csv as parse_device_csv
 from vitalake.sources.ehr_status import ingest_ehr_status, known_ehr_ids
 from vitalake.sources.landing import read_table
-from vitalake.sources.templates import template_constraints, template_terms
+from vitalake.plans.templates import write_verdicts
+from vitalake.sources.templates import TemplateSet, template_constraints, template_terms
 
 
 def _bp_records(spark: SparkSession, root: str) -> RecordSet:
@@ -102,6 +107,44 @@ def onboard_external_readings(spark: SparkSession, root: str, target: str | None
     )
 
 
+def import_csv(path: str, template_id: str, columns: list[tuple[str, str]], repeated: str, report: str, time: str,
+               templates: DataFrame, ehrs: DataFrame, target: str) -> DataFrame:
+    """Store the lines of CSV files as records of any registered template, and read them back.
+
+    ``columns`` maps columns to paths of the template; one column may fill several. Lines with the same ``report`` make
+    one composition, in which each has a node of its own at ``repeated``, in the order of the file. The files have a header
+    and the columns ``report``, ``time`` (when the report was made) and ``ehr_id``. Fields may be quoted with ``"`` and
+    then hold commas, quotes and line breaks. An empty cell writes nothing.
+
+    Under ``target`` the compositions are stored once, also after a rerun, with their violations and verdicts, and
+    ``refused_cells`` lists what is no number where the template wants one. Returns every line whose composition was
+    accepted: the mapped columns as read from it, the others as they are in the file.
+    """
+    spark = ehrs.sparkSession
+    options = {"header": True, "multiLine": True, "escape": '"', "lineSep": "\n"}
+    # A file with quoted line breaks is read by one task, so its lines are numbered in order.
+    lines = spark.read.options(**options).csv(path).select("*", F.struct(F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("line")).alias("_line"))
+    lines = stored(lines, f"{target}/lines")
+    template_set = TemplateSet(templates)
+    fold = Fold(read_template(template_set, template_id), columns, repeated)
+
+    made = stored(build_documents(lines, fold, report, F.col("_line")), f"{target}/documents")
+    stored(made.select("report", F.explode("refused").alias("cell")), f"{target}/refused_cells")
+    about = lines.groupBy(F.col(report).alias("report")).agg(F.min("ehr_id").alias("ehr_id"), F.min(iso_instant(F.col(time))).alias("received_at"))
+    key = stable_id(F.lit("csv"), F.lit(template_id), F.col("report"))
+    feed = made.join(about, "report").select(
+        key.alias("submission_id"), "ehr_id", F.lit(template_id).alias("template_id"), F.lit(None).cast("string").alias("uid"), F.lit("local").alias("source_system"), "received_at", "body")
+    store_submissions(feed, known_ehr_ids(ehrs), templates.select("template_id"), target)
+
+    compositions = spark.read.parquet(f"{target}/compositions")
+    write_verdicts(RecordSet.from_store(compositions, ehrs, templates).materialize("current", "nodes"), template_set, target)
+    place = Window.partitionBy(report).orderBy("_line")
+    mapped = {name for name, _ in columns}
+    numbered = lines.withColumn("position", F.row_number().over(place) - 1).withColumn("submission_id", stable_id(F.lit("csv"), F.lit(template_id), F.col(report)))
+    numbered = numbered.select("submission_id", "position", *[c for c in lines.columns if c not in mapped and c != "_line"])
+    return read_documents(compositions, fold, "submission_id").join(numbered, ["submission_id", "position"]).drop("submission_id", "position")
+
+
 def read_back(bodies: DataFrame, key_cols: list[str]) -> DataFrame:
     """Walk generated bodies exactly like stored ones and pivot their blood-pressure events."""
     docs = bodies.select(F.concat_ws("|", *[F.col(c).cast("string") for c in key_cols]).alias("uid"),
@@ -113,8 +156,6 @@ def read_back(bodies: DataFrame, key_cols: list[str]) -> DataFrame:
 
 
 def fill_compositions(spark: SparkSession, root: str) -> DataFrame:
-    from vitalake.functions.times import iso_instant
-
     filled = X.fill_compositions(device_readings(spark, root).where("status = 'ok'"))
     back = read_back(filled, ["path", "line_no"])
     keyed = filled.withColumn("uid", F.concat_ws("|", F.col("path"), F.col("line_no").cast("string")))
