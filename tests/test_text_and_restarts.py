@@ -19,10 +19,11 @@ def stopped_write(path):
 
 
 def test_search_ignores_case_in_any_script(spark):
-    texts = ["In der Hauptstraße", "STRASSE", "η ΟΔΌΣ", "ein οδός weg", "street"]
+    texts = ["In der Hauptstraße", "STRASSE", "η ΟΔΌΣ", "ein οδός weg", "street", "kız", "KIZ"]
     df = spark.createDataFrame([(str(k), "e", "t", "/x", "DV_TEXT", t) for k, t in enumerate(texts)], "uid string, ehr_id string, template_id string, instance_path string, value_type string, text string")
     found = lambda *terms: sorted(r["uid"] for r in search_text(df, list(terms)).collect())
     assert found("Straße") == ["1"] and found("hauptstrasse") == ["0"] and found("οδός") == ["2", "3"] and found("Οδός", "EIN", "ein") == ["3"] and found() == []
+    assert found("kız") == ["5"] and found("kiz") == ["6"]
 
 
 def test_names_that_differ_in_case_are_one_key(spark):
@@ -36,10 +37,10 @@ def test_strengths_keep_twelve_places(spark):
     exposures = spark.createDataFrame([(1, 10, datetime(2024, 5, 1))], "drug_exposure_id long, drug_concept_id long, drug_exposure_start_datetime timestamp")
     number = "decimal(38,12)"
     strengths = spark.createDataFrame(
-        [(10, 7, None, None, Decimal(1), 8, Decimal(3), date(2024, 1, 1), date(2024, 5, 1)), (10, 9, None, None, Decimal(1), 8, Decimal(0), date(2024, 1, 1), date(2024, 5, 1))],
+        [(10, 7, None, None, Decimal(1), 8, Decimal(3), date(2024, 1, 1), date(2024, 5, 1)), (10, 8, None, None, Decimal("0.000000004"), 8, Decimal(2), date(2024, 1, 1), date(2024, 5, 1)), (10, 9, None, None, Decimal(1), 8, Decimal(0), date(2024, 1, 1), date(2024, 5, 1))],
         f"drug_concept_id long, ingredient_concept_id long, amount_value {number}, amount_unit_concept_id long, numerator_value {number}, numerator_unit_concept_id long, denominator_value {number}, valid_start_date date, valid_end_date date",
     )
-    assert {r["ingredient_concept_id"]: r["strength"] for r in drug_ingredients(exposures, strengths).collect()} == {7: Decimal("0.333333333333"), 9: None}
+    assert {r["ingredient_concept_id"]: r["strength"] for r in drug_ingredients(exposures, strengths).collect()} == {7: Decimal("0.333333333333"), 8: Decimal("0.000000002"), 9: None}
 
 
 def test_every_operand_of_an_expression_counts(spark):

@@ -121,6 +121,18 @@ def synonym_index(concept_synonym: DataFrame, concept: DataFrame) -> DataFrame:
     return j.select("name_key", "language_concept_id", "concept_id", "concepts_for_name", (F.col("concepts_for_name") > 1).alias("ambiguous"))
 
 
+def quotient(numerator: Column, denominator: Column) -> Column:
+    """``numerator / denominator`` to twelve places, however small; null if the denominator is null or 0.
+
+    Spark's own quotient of wide decimals keeps six places. Here both become whole numbers first, and the remainder is
+    divided again for the places behind the point.
+    """
+    n, d = ((c.try_cast("decimal(26,12)") * F.lit(10**12).cast("decimal(13,0)")).cast("decimal(26,0)") for c in (numerator, F.nullif(denominator, F.lit(0))))
+    rest = F.try_multiply(n % d, F.lit(2 * 10**12).cast("decimal(13,0)"))
+    places = F.floor(F.try_divide(rest + d, d * 2)).cast("decimal(14,0)") * F.lit("0.000000000001").cast("decimal(12,12)")
+    return ((n - n % d) / d).cast("decimal(37,12)") + places.cast("decimal(37,12)")
+
+
 def drug_ingredients(exposures: DataFrame, drug_strength: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Each exposure expanded to the ingredient strengths valid on its start date.
 
@@ -135,11 +147,7 @@ def drug_ingredients(exposures: DataFrame, drug_strength: DataFrame, carry: tupl
         "numerator_unit_concept_id", "denominator_value", "valid_start_date", "valid_end_date",
     )
     j = e.join(ds, "drug_concept_id").where(F.col("start_date").between(F.col("valid_start_date"), F.col("valid_end_date")))
-    ratio = F.when(
-        F.col("denominator_value").isNotNull() & (F.col("denominator_value") != 0),
-        # Narrower operands leave the quotient twelve and more decimal places.
-        F.try_divide(F.col("numerator_value").try_cast("decimal(22,8)"), F.col("denominator_value").try_cast("decimal(22,8)")),
-    )
+    ratio = quotient(F.col("numerator_value"), F.col("denominator_value"))
     strength = F.coalesce(F.col("amount_value"), ratio).cast("decimal(38,12)")
     unit = F.coalesce(F.col("amount_unit_concept_id"), F.col("numerator_unit_concept_id"))
     out = j.select(
