@@ -59,6 +59,21 @@ def test_classes_agree_with_all_pairs(spark):
     assert found == dict(enumerate(root))
 
 
+def test_true_pairs_in_a_crowd_on_one_template(spark):
+    """Texts that share 87 of 100 shingles with all others, and 91 with one."""
+    template = text(87 + 4)
+    docs = []
+    for k in range(1500):
+        both = [f"pair{k}", *text(3)]
+        docs += [template + both + text(9), template + both + text(9)]
+    shingle_sets = [set(weights(d)) for d in docs[:4]]
+    assert len(shingle_sets[0] & shingle_sets[1]) / len(shingle_sets[0] | shingle_sets[1]) >= 0.8
+    assert len(shingle_sets[0] & shingle_sets[2]) / len(shingle_sets[0] | shingle_sets[2]) < 0.8
+    df = spark.createDataFrame([(k, " ".join(d)) for k, d in enumerate(docs)], "doc_id long, text string")
+    found = {r["doc_id"]: r["class_id"] for r in near_duplicate_classes(df).collect()}
+    assert found == {k: k - k % 2 for k in range(len(docs))}
+
+
 def test_odd_rows(spark):
     rows = [(1, None), (2, None), (3, ""), (4, ""), (5, "***"), (6, "***"), (7, "Hello, world"), (7, "Hello, world"), (8, "hello world!"), (9, "x " * 200000)]
     found = near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()

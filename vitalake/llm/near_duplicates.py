@@ -10,6 +10,8 @@
    side by side. Neighbours are compared by signature, and a maximum spanning tree is kept of each block: for any
    threshold it connects what all pairs of the block would connect.
 4. The kept pairs are verified on the whole texts; the classes are the connected components of what remains.
+5. Texts with more possible partners than were kept, and those of buckets too large for one block, go through an exact
+   search for similar texts that these links do not connect yet (``rare_shingles``).
 """
 
 from __future__ import annotations
@@ -21,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vitalake.llm.rare_shingles import unconnected_pairs
 from vitalake.llm.tables import IdFilter, stored
 from vitalake.llm.text_arrays import map_texts, mix, shingles, slices, words
 
@@ -97,7 +100,10 @@ def sketch(docs: DataFrame) -> DataFrame:
 
 
 def spanning_pairs(ids: np.ndarray, packed: np.ndarray, similarity: float) -> list[tuple[int, int]]:
-    """Pairs of a maximum spanning forest over the estimated similarities of one block, and more where it is unsure."""
+    """Pairs of a maximum spanning forest over the estimated similarities of one block, and more where it is unsure.
+
+    A text that may have further partners is paired with itself.
+    """
     order = np.argsort(ids, kind="stable")
     ids, packed = ids[order], packed[order]
     four = np.concatenate([packed >> 4, packed & 15], axis=1)
@@ -118,41 +124,50 @@ def spanning_pairs(ids: np.ndarray, packed: np.ndarray, similarity: float) -> li
             out.update((j, k) for j in np.argsort(-near[k], kind="stable")[:MORE_PAIRS] if near[k, j] >= similarity - UNSURE)
         closer = outside & (near[k] > best)
         best[closer], parent[closer] = near[k][closer], k
-    return [(int(min(ids[a], ids[b])), int(max(ids[a], ids[b]))) for a, b in out if ids[a] != ids[b]]
+    unsure = ((near >= similarity - UNSURE) & (near < similarity + UNSURE)).sum(axis=1)
+    crowded = [(int(x), int(x)) for x in ids[unsure > MORE_PAIRS]]
+    return crowded + [(int(min(ids[a], ids[b])), int(max(ids[a], ids[b]))) for a, b in out if ids[a] != ids[b]]
 
 
 def candidate_pairs(distinct: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """Distinct pairs (a, b) of texts that share a band and look similar by signature."""
+    """Distinct pairs (a, b) of texts that share a band and look similar by signature.
+
+    A text is paired with itself if it may have partners besides: in a crowd, in a bucket of several blocks, or in one
+    that may go on in another partition.
+    """
     width = BAND // 2
     turned = F.expr(f"concat(substring(sketch, (band + 1) * {width} + 1), substring(sketch, 1, (band + 1) * {width}))")
     banded = distinct.select("doc_id", "sketch", F.posexplode("keys").alias("band", "key")).select("key", turned.alias("sketch"), "doc_id")
 
-    def compare(key: np.ndarray, ids: np.ndarray, packed: np.ndarray) -> pa.RecordBatch:
+    def compare(key: np.ndarray, ids: np.ndarray, packed: np.ndarray, border: set[int]) -> pa.RecordBatch:
         cuts = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1], [True]]))
         out = []
         for a, b in zip(cuts[:-1], cuts[1:]):
+            if b - a > BLOCK or int(key[a]) in border:
+                out += [(x, x) for x in ids[a:b].tolist()]
             if b - a > 1:
                 for k in range(a, max(a + 1, b - BLOCK // 2), BLOCK // 2):
                     out += spanning_pairs(ids[k : min(b, k + BLOCK)], packed[k : min(b, k + BLOCK)], similarity)
         return pa.RecordBatch.from_arrays([pa.array([x[i] for x in out], pa.int64()) for i in (0, 1)], names=["a", "b"])
 
     def run(batches):
-        held = None
+        held, first = None, None
         for batch in batches:
             if not batch.num_rows:
                 continue
+            first = batch.column("key")[0].as_py() if first is None else first
             packed = np.frombuffer(b"".join(batch.column("sketch").to_pylist()), np.uint8).reshape(batch.num_rows, -1)
             new = (batch.column("key").to_numpy(), batch.column("doc_id").to_numpy(), packed)
             held = new if held is None else tuple(np.concatenate(x) for x in zip(held, new))
             last = int(np.searchsorted(held[0], held[0][-1]))  # where the last bucket begins: it may go on in the next batch
             if last:
-                yield compare(*(x[:last] for x in held))
+                yield compare(*(x[:last] for x in held), {first})
                 held = tuple(x[last:] for x in held)
             elif len(held[0]) > 20 * BLOCK:
-                yield compare(*held)
+                yield compare(*held, {first})
                 held = tuple(x[-(BLOCK // 2) :] for x in held)
         if held is not None:
-            yield compare(*held)
+            yield compare(*held, {first, int(held[0][-1])})
 
     return banded.repartitionByRange("key", "sketch").sortWithinPartitions("key", "sketch", "doc_id").mapInArrow(run, "a long, b long").distinct()
 
@@ -170,11 +185,15 @@ def probability_jaccard(code_x: np.ndarray, x: np.ndarray, code_y: np.ndarray, y
     return float((1 / (above / a + below / b)).sum())
 
 
+def texts_of(ids: DataFrame, docs: DataFrame) -> DataFrame:
+    """(doc_id, text) of the texts with these distinct ``ids`` (doc_id)."""
+    possible = IdFilter(ids).rows(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"))
+    return stored(possible.join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "near-duplicate-texts")
+
+
 def verified(pairs: DataFrame, docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """The pairs whose whole texts have at least this similarity: probability Jaccard, or plain Jaccard of the shingles."""
-    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "near-duplicate-ids")
-    possible = IdFilter(wanted).rows(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"))
-    texts = stored(possible.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "near-duplicate-texts")
+    texts = texts_of(stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "near-duplicate-ids"), docs)
     both = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
 
     def check(batches):
@@ -222,7 +241,13 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     copies = sketches.where("words is not null").groupBy("words").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
     first = sketches.where("has_words").select("doc_id", "words", "keys", "sketch").join(copies, "words").where("doc_id = first_id").dropDuplicates(["doc_id"]).drop("words", "first_id", "copies")
     pairs = stored(candidate_pairs(stored(first, "near-duplicate-first"), similarity), "near-duplicate-pairs")
-    roots = components(verified(pairs, docs, similarity))
+    links = stored(verified(pairs.where("a < b"), docs, similarity), "near-duplicate-links")
+    roots = components(links)
+    crowd = stored(pairs.where("a = b").select(F.col("a").alias("doc_id")), "near-duplicate-crowd")
+    if crowd.head(1):
+        known = texts_of(crowd, docs).join(roots.toDF("doc_id", "root"), "doc_id", "left").select("doc_id", F.coalesce("root", "doc_id").alias("root"), "text")
+        further = stored(unconnected_pairs(known, similarity), "near-duplicate-further")
+        roots = components(links.unionByName(verified(further, docs, similarity)))
     named = copies.join(roots, copies.first_id == roots.node, "left").select("words", F.coalesce("root", "first_id").alias("class_id"), "copies")
     return sketches.select("doc_id", "words").join(named, "words", "left").select("doc_id", F.when(F.col("words").isNull(), F.col("doc_id")).otherwise(F.col("class_id")).alias("class_id"), F.coalesce("copies", F.lit(1)).alias("copies"))
 
