@@ -1,7 +1,7 @@
 """Validation, CDM tables, FHIR and streaming over a few made-up blood-pressure records, with literal expectations."""
 
 import json
-from datetime import datetime
+from datetime import datetime, timedelta, timezone
 
 import pytest
 from pyspark.sql import functions as F
@@ -84,3 +84,17 @@ def test_a_stream_in_two_runs_judges_like_one_batch(spark, records, tmp_path):
         jobs.start_ingest(spark, f"{tmp_path}/source", records.status_feed, records.template_docs, target, f"{tmp_path}/checkpoint").awaitTermination()
     found = jobs.IngestStore(spark, target).outcomes().select(*C.OUTCOME_COLUMNS)
     assert sorted(map(str, found.collect())) == sorted(map(str, records.outcomes.collect()))
+
+
+def test_an_earlier_copy_that_arrives_late_takes_the_place_of_the_accepted_one(spark, records, tmp_path):
+    body = records.feed.where("submission_id = 0").first()["body"]
+    status = records.status_feed.unionByName(records.status_feed.withColumn("ehr_id", F.lit("e2")))
+    target, earlier = f"{tmp_path}/store", WHEN - timedelta(days=300)
+    later, first, other = (70, "e2", X.BP_TEMPLATE, "x::a::1", "a", WHEN, body), (71, "e1", X.BP_TEMPLATE, "x::a::1", "a", earlier, body), (72, "e2", X.BP_TEMPLATE, None, "local", WHEN, body)
+    for rows in ([later, later, other], [first, later], [later, (73, "e1", X.BP_TEMPLATE, "x::a::1", "a", WHEN, body)]):
+        spark.createDataFrame(rows, jobs.FEED_SCHEMA).coalesce(1).write.mode("append").parquet(f"{tmp_path}/source")
+        jobs.start_ingest(spark, f"{tmp_path}/source", status, records.template_docs, target, f"{tmp_path}/ingest").awaitTermination()
+        jobs.start_export(spark, f"{target}/accepted", f"{tmp_path}/export", f"{tmp_path}/export-state").awaitTermination()
+    outcomes = {r["submission_id"]: r["outcome"] for r in jobs.IngestStore(spark, target).outcomes().collect()}
+    assert outcomes == {70: "duplicate_uid", 71: "accepted", 72: "accepted", 73: "duplicate_uid"}
+    assert sorted((r["ehr_id"], r["run"]) for r in jobs.exported(spark, f"{tmp_path}/export").collect()) == [("e1", 1), ("e2", 0)]

@@ -49,8 +49,8 @@ HEADER_COLUMNS = [
 OUTCOME_COLUMNS = ["submission_id", "outcome", "uid", "ehr_id", "template_id", "received_at"]
 
 
-def parse_header(feed: DataFrame) -> DataFrame:
-    """Feed rows (without body) plus ``parse_ok`` and typed header columns.
+def parse_header(feed: DataFrame, *carry: str) -> DataFrame:
+    """Feed rows (without body unless in ``carry``) plus ``parse_ok`` and typed header columns.
 
     ``parse_ok`` is true when the body is a JSON object with ``_type``
     COMPOSITION; otherwise every header column is NULL.
@@ -59,7 +59,7 @@ def parse_header(feed: DataFrame) -> DataFrame:
     # that is referenced many times in a separate projection instead of
     # inlining (and re-parsing) it into every header column.
     parsed = feed.select(
-        "submission_id", "ehr_id", "template_id", "uid", "source_system", "received_at",
+        "submission_id", "ehr_id", "template_id", "uid", "source_system", "received_at", *carry,
         F.from_json(F.col("body"), HEADER_SCHEMA).alias("_h"),
         F.ltrim(F.col("body")).startswith("{").alias("_object"),
     )
@@ -78,6 +78,7 @@ def parse_header(feed: DataFrame) -> DataFrame:
         "uid",
         "source_system",
         "received_at",
+        *carry,
         ok.alias("parse_ok"),
         keep(h["archetype_details"]["template_id"]["value"]).alias("body_template_id"),
         keep(iso_instant(ctx["start_time"]["value"])).alias("start_time"),
@@ -115,14 +116,8 @@ def local_uid(submission_id) -> F.Column:
     return F.concat(uuid_from(F.lit("local-submission"), submission_id), F.lit("::local::1"))
 
 
-def judge_submissions(subs: DataFrame, known_ehrs: DataFrame, template_ids: DataFrame) -> DataFrame:
-    """Outcome per submission, first rule that applies.
-
-    malformed → unknown_ehr → unknown_template → template_mismatch →
-    duplicate_uid (a non-null uid already taken by an earlier, otherwise
-    acceptable submission, ordered by received_at then submission_id) → accepted.
-    The submission header columns are carried along for later steps.
-    """
+def judge_alone(subs: DataFrame, known_ehrs: DataFrame, template_ids: DataFrame) -> DataFrame:
+    """Submissions with the ``outcome`` that each has by itself; null if only its uid can still be taken."""
     ehrs = known_ehrs.select(F.col("ehr_id").alias("_known_ehr"))
     tmpl = template_ids.select(F.col("template_id").alias("_known_template")).distinct()
     j = subs.join(ehrs, subs["ehr_id"] == ehrs["_known_ehr"], "left").join(
@@ -134,7 +129,18 @@ def judge_submissions(subs: DataFrame, known_ehrs: DataFrame, template_ids: Data
         .when(F.col("_known_template").isNull(), "unknown_template")
         .when(~F.col("body_template_id").eqNullSafe(F.col("template_id")), "template_mismatch")
     )
-    j = j.withColumn("outcome", first).drop("_known_ehr", "_known_template")
+    return j.withColumn("outcome", first).drop("_known_ehr", "_known_template")
+
+
+def judge_submissions(subs: DataFrame, known_ehrs: DataFrame, template_ids: DataFrame) -> DataFrame:
+    """Outcome per submission, first rule that applies.
+
+    malformed → unknown_ehr → unknown_template → template_mismatch →
+    duplicate_uid (a non-null uid already taken by an earlier, otherwise
+    acceptable submission, ordered by received_at then submission_id) → accepted.
+    The submission header columns are carried along for later steps.
+    """
+    j = judge_alone(subs, known_ehrs, template_ids)
     # Only acceptable rows with a given uid compete for it; NULL uids never meet in one group.
     # The first contender per uid is found by a grouped min (combined map-side),
     # not a window, so a uid resubmitted very many times never lands in one task.
