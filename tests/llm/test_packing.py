@@ -59,3 +59,9 @@ def test_texts_come_back_whole(spark):
 
 def test_empty_table(spark):
     assert pack(spark.createDataFrame([], "doc_id long, text string, source string")).count() == 0
+
+
+def test_same_sequences_whatever_the_order_of_rows(spark):
+    df = spark.createDataFrame([(k, "word " * (k % 90 + 1), f"s{k % 7}") for k in range(400)], "doc_id long, text string, source string")
+    one, other = (sorted(map(str, pack(d, 100).collect())) for d in (df.repartition(3), df.orderBy(df["doc_id"].desc())))
+    assert one == other

@@ -43,3 +43,9 @@ def test_odd_rows_and_empty_tables(spark):
     assert {r["doc_id"] for r in select_good(df, df.select("doc_id")).collect()} >= {1, 2, 3}
     assert select_good(df.limit(0), df).count() == 0
     assert select_good(df, none).count() >= 4
+
+
+def test_columns_named_like_the_scores_can_stay(spark):
+    df = spark.createDataFrame([(k, "some words here", "urgent") for k in range(3)], "doc_id long, text string, priority string")
+    good = spark.createDataFrame([(0,)], "doc_id long")
+    assert [tuple(r)[2] for r in select_good(df, good, scores=False).collect()] == ["urgent"] * 3

@@ -86,7 +86,8 @@ def pack(docs: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     source counts as a source of its own for each row. Repeated rows are packed as often as they occur.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.col("source").cast("string").alias("source")).where("text is not null")
-    mixed = docs.repartition(F.xxhash64("doc_id", "text"))
+    # In one fixed order, so that a repeated task packs the same texts into the same sequences.
+    mixed = docs.withColumn("_order", F.xxhash64("doc_id", "text")).repartition("_order").sortWithinPartitions("_order", "doc_id", "source", "text").drop("_order")
 
     def run(batches):
         from pyspark import TaskContext

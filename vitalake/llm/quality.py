@@ -93,9 +93,10 @@ def kth_largest(values: DataFrame, k: int, bins: int = 4096) -> float:
     return low
 
 
-def select_good(docs: DataFrame, good: DataFrame, k: int | None = None) -> DataFrame:
+def select_good(docs: DataFrame, good: DataFrame, k: int | None = None, scores: bool = True) -> DataFrame:
     """The rows of ``docs`` (doc_id, text and any other columns) that are drawn, with ``log_ratio`` and ``priority``.
 
+    These two take the place of columns of the same name. Without ``scores`` they are left out and all columns stay.
     ``good`` lists the doc_id of texts to resemble. ``k`` is the number of texts to draw; by default as many as
     have a log ratio of at least UNLIKELY. Texts without words have ratio 0: nothing speaks against them. Equal rows are kept or rejected together. Without any good text there is nothing to resemble and
     all rows are kept.
@@ -110,13 +111,16 @@ def select_good(docs: DataFrame, good: DataFrame, k: int | None = None) -> DataF
     rated = stored(map_texts(narrow, rate, "doc_id long, log_ratio double, priority double").drop("doc_id"), "quality")
     k = rated.where(F.col("log_ratio") >= UNLIKELY).count() if k is None else k
     least = kth_largest(rated.select("priority"), k) if k and rated.head(1) else float("inf")
-    columns = [c for c in docs.columns if c not in names[1:]]
-    schema = docs.select(columns).schema.add("log_ratio", "double").add("priority", "double")
+    columns = [c for c in docs.columns if not scores or c not in names[1:]]
+    schema = docs.select(columns).schema
+    if scores:
+        schema = schema.add("log_ratio", "double").add("priority", "double")
 
     def choose(batch: pa.RecordBatch) -> pa.RecordBatch:
         ids = batch.column("doc_id").cast(pa.int64())
         weight, priority = score(batch.column("text"), ids, ratio)
-        out = pa.RecordBatch.from_arrays([*batch.columns, pa.array(weight), pa.array(priority)], names=[*batch.schema.names, "log_ratio", "priority"])
-        return out.filter(pa.array(priority >= least))
+        if scores:
+            batch = pa.RecordBatch.from_arrays([*batch.columns, pa.array(weight), pa.array(priority)], names=[*batch.schema.names, "log_ratio", "priority"])
+        return batch.filter(pa.array(priority >= least))
 
     return map_texts(docs.select(columns), choose, schema)
