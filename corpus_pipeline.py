@@ -20,7 +20,7 @@ from vitalake.llm.tables import stored
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that resemble those labelled as good."""
     good = spark.read.parquet(f"{folder}/labels.parquet").where("quality = 1")
-    return select_good(docs, good).select(docs.columns)
+    return select_good(docs, good, scores=False)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
