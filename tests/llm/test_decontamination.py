@@ -1,5 +1,6 @@
 import random
 
+from vitalake.llm import decontamination
 from vitalake.llm.decontamination import find_leaks
 
 random.seed(11)
@@ -59,3 +60,12 @@ def test_odd_rows_and_empty_tables(spark):
     found = find_leaks(docs, items).select("doc_id", "item_id", "first_word", "n_words").collect()
     assert sorted(map(tuple, found), key=str) == [(4, 1, 0, 20), (4, 1, 0, 20), (5, 1, 100001, 20), (None, 1, 0, 20)]
     assert find_leaks(docs.limit(0), items).count() == 0 and find_leaks(docs, items.limit(0)).count() == 0
+
+
+def test_similarities_do_not_depend_on_the_size_of_the_benchmark(spark, monkeypatch):
+    common = " ".join(f"shared{k}" for k in range(20))
+    items = spark.createDataFrame([(k, common + " " + " ".join(f"own{k}x{j}" for j in range(40))) for k in range(30)], "item_id long, text string")
+    docs = items.selectExpr("item_id as doc_id", "concat('before ', replace(text, 'x39', 'y39'), ' after') as text")
+    whole = sorted(map(tuple, find_leaks(docs, items).collect()))
+    monkeypatch.setattr(decontamination, "BENCHMARK_BYTES", 3000)
+    assert sorted(map(tuple, find_leaks(docs, items).collect())) == whole and len(whole) == 30

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vitalake.llm.rare_shingles import distinct_shingles
 from vitalake.llm.text_arrays import SHINGLE_WORDS, Finder, map_texts, shingles, words
 
 SIMILARITY = 0.8
@@ -25,18 +26,23 @@ BENCHMARK_BYTES = 4 << 20  # benchmark text sent to tasks at once; a larger benc
 
 
 class Benchmark:
-    """Items as weighted shingles, and the index of their anchors."""
+    """Items as weighted shingles, and the index of their anchors.
 
-    def __init__(self, items: list[tuple[int, str]], similarity: float):
+    ``shared`` has the shingles that several items of the whole benchmark hold, and how many do.
+    """
+
+    def __init__(self, items: list[tuple[int, str]], similarity: float, shared: tuple[np.ndarray, np.ndarray]):
         self.ids, self.similarity = [i for i, _ in items], similarity
         w = words(pa.array([text for _, text in items], pa.string()))
         self.n_words = np.diff(w.first)
         row, code = shingles(w)
-        self.finder = Finder(code)
+        self.finder = Finder(np.concatenate([code, shared[0]]))
         found, self.times = np.unique(np.stack([row, np.searchsorted(self.finder.wanted, code)]), axis=1, return_counts=True)
         item, self.shingle = found
         self.first = np.searchsorted(item, np.arange(len(items) + 1))
-        self.weight = 1 / (1 + np.log(np.bincount(self.shingle, minlength=len(self.finder.wanted))))
+        holders = np.ones(len(self.finder.wanted))
+        holders[np.searchsorted(self.finder.wanted, shared[0])] = shared[1]
+        self.weight = 1 / (1 + np.log(holders))
         weight = self.weight[self.shingle] * self.times
         self.total = np.bincount(item, weight, len(items))
         order = np.lexsort((-self.weight[self.shingle], item))
@@ -105,12 +111,23 @@ def leaks(batch: pa.RecordBatch, benchmark: Benchmark) -> list[tuple]:
     return sorted(out, key=lambda x: x[0])
 
 
+def shared_shingles(items: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles that more than one of ``items`` holds, and the number of items that do."""
+
+    def count(batch: pa.RecordBatch) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(distinct_shingles(batch.column("text"))[1].view(np.int64))], names=["code"])
+
+    rows = map_texts(items.select("text"), count, "code long").groupBy("code").count().where("count > 1").collect()
+    return np.array([r["code"] for r in rows], np.int64).view(np.uint64), np.array([r["count"] for r in rows], np.int64)
+
+
 def benchmarks(items: DataFrame, similarity: float) -> list[Benchmark]:
     """The index of all items, in parts of about BENCHMARK_BYTES of text."""
     items = items.where("text is not null and item_id is not null").select(F.col("item_id").cast("long").alias("item_id"), "text").distinct()
     parts = 1 + (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BENCHMARK_BYTES
+    shared = shared_shingles(items)
     part = lambda k: items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == k).collect()
-    return [Benchmark(sorted((r["item_id"], r["text"]) for r in part(k)), similarity) for k in range(parts)]
+    return [Benchmark(sorted((r["item_id"], r["text"]) for r in part(k)), similarity, shared) for k in range(parts)]
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
