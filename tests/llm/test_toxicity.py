@@ -1,9 +1,10 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from vitalake.llm.toxicity import Lexicon, score_toxicity
+from vitalake.llm.toxicity import Lexicon, features, score_toxicity, significant
 
 random.seed(6)
 WORDS = ["".join(random.choices("abcdefgh", k=random.randrange(2, 7))) for _ in range(400)]  # made-up words for these tests
@@ -62,3 +63,26 @@ def test_odd_rows_and_empty_tables(spark):
     assert [r["predicted"] for r in score_toxicity(df, labels, F.lit(True)).collect()] == [0] * 5
     assert score_toxicity(df, labels.limit(0), F.lit(True)).count() == 5
     assert score_toxicity(df.limit(0), labels, F.lit(True)).count() == 0
+
+
+def test_rare_terms_are_learnt_without_false_alarms(spark):
+    draw = random.Random(8)
+    rare = sorted({"".join(draw.choices("klmnopqrstuvw", k=9)) for _ in range(300)})  # made-up insults, each in few texts
+    plain = lambda: draw.choices(WORDS, k=40)
+    rows = [(k, " ".join(plain() + ([draw.choice(rare), *draw.choices(WORDS, k=3), draw.choice(rare)] if k % 2 else []) + plain()), k % 2) for k in range(9000)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    found = [r for r in score_toxicity(df, df.select("doc_id", "toxic"), F.col("doc_id") % 3 != 1).collect() if r["held_out"]]
+    toxic = [r["predicted"] for r in found if r["doc_id"] % 2]
+    assert sum(toxic) >= 0.95 * len(toxic)
+    assert sum(r["predicted"] for r in found if r["doc_id"] % 2 == 0) <= 0.005 * len(found)
+
+
+def test_very_long_terms_are_found_whole():
+    term = "ы" * 500
+    assert features(pa.array([f"a {term} b", f"a {term}ы b", None]), Lexicon([term]))[:, 0].round(3).tolist() == [0.693, 0, 0]
+
+
+def test_significance_follows_the_number_of_words_tested():
+    assert significant({(10, 0): 300, (5, 5): 100}, 0.5) == {(10, 0)}
+    assert significant({(10, 0): 1, (5, 5): 100000}, 0.5) == set()
+    assert significant({}, 0.5) == set()

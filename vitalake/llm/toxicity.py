@@ -1,7 +1,8 @@
 """Toxicity scores from a lexicon that also catches misspelled terms, and from the context of each term.
 
 The lexicon is learnt: words that toxic texts use much more often than others, counted once for each word that
-precedes them, so that copies of one text do not vote many times. All terms form a trie, and the Levenshtein automata
+precedes them, so that copies of one text do not vote many times. A test of significance over all words at once decides
+which belong to it, so rare terms do too if their use is clear. All terms form a trie, and the Levenshtein automata
 of distance one are intersected with it into one table of states, through which all words of a batch run letter by
 letter. A hit between quotation marks or after a word of reporting counts apart from an open one. A logistic
 regression over these counts gives the score.
@@ -9,6 +10,8 @@ regression over these counts gives the score.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -19,10 +22,11 @@ from vitalake.llm.tables import stored
 from vitalake.llm.text_arrays import Finder, Words, map_texts, mix, word_codes, words
 
 PER_LABEL = 3000  # texts of each label that the lexicon and the scores are learnt from, about
-MIN_SHARE = 0.01  # of toxic texts that use a term
+MIN_USES = 5  # fewer can never tell a term from chance
 MIN_LIFT = 10.0  # times more often than in other texts
-MAX_TERMS = 500
+CHANCE = 0.01  # share of the lexicon that may have come in by chance
 FUZZY_LENGTH = 5  # shorter terms must be spelled right
+FUZZY_BYTES = 64  # longer ones too
 CONTEXT = 4  # words before a hit that may report it, and in which a quotation opens
 THRESHOLD = 0.7
 
@@ -37,7 +41,8 @@ class Lexicon:
     """The intersection of a trie of terms with their Levenshtein automata, as a table: state and letter to state."""
 
     def __init__(self, terms: list[str]):
-        self.terms = [t.encode() for t in terms]
+        self.terms = [t.encode() for t in terms if len(t.encode()) <= FUZZY_BYTES]
+        self.whole = Finder(np.concatenate([np.zeros(0, np.uint64), *[word_codes(t) for t in terms if len(t.encode()) > FUZZY_BYTES]]))
         children, ending, longest = [{}], [None], [0]
         for term in self.terms:
             node = 0
@@ -58,11 +63,13 @@ class Lexicon:
             return frozenset((node, edits) for node, edits in states if edits == 0 or (node, 0) not in states)
 
         letters = sorted({x for term in self.terms for x in term})
+        self.column = np.full(256, len(letters), np.int32)  # of each byte in the table; the last one is for all others
+        self.column[letters] = np.arange(len(letters))
         start = close({(0, 0)})
-        number, todo, rows = {frozenset(): 0, start: 1}, [start], {0: [0] * 256}
+        number, todo, rows = {frozenset(): 0, start: 1}, [start], {0: [0] * (len(letters) + 1)}
         while todo:
             states = todo.pop()
-            row = [None] * 256
+            row = []
             for letter in [*letters, None]:
                 to = set()
                 for node, edits in states:
@@ -74,10 +81,7 @@ class Lexicon:
                 if to not in number:
                     number[to] = len(number)
                     todo.append(to)
-                if letter is None:
-                    row = [number[to] if x is None else x for x in row]
-                else:
-                    row[letter] = number[to]
+                row.append(number[to])
             rows[number[states]] = row
         self.next = np.array([rows[k] for k in range(len(rows))], np.int32)
         self.edits = np.full(len(rows), 2, np.int8)  # of the nearest term that ends here; 2: none
@@ -98,7 +102,7 @@ class Lexicon:
             found.append((at[hit], self.edits[state[hit]]))
             going = ~done
             at, state, place = at[going], state[going], place[going]
-            state = self.next[state, text[place]]
+            state = self.next[state, self.column[text[place]]]
             alive = state > 0
             at, state, place = at[alive], state[alive], place[alive] + 1
         which = np.concatenate([x[0] for x in found] or [np.zeros(0, np.int64)])
@@ -110,6 +114,8 @@ def features(texts: pa.Array, lexicon: Lexicon) -> np.ndarray:
     """For each text: open and quoted hits, spelled right and wrong (logarithms of the counts), and their density."""
     w = words(texts)
     hit, wrong = lexicon.match(w.text, w.start, w.end)
+    whole = lexicon.whole(w.code)[0]
+    hit, wrong = np.concatenate([hit, whole]), np.concatenate([wrong, np.zeros(len(whole), bool)])
     row = w.row[hit]
     counts = np.zeros((len(texts), 4))
     np.add.at(counts, (row, wrong + 2 * quoted(w, hit)), 1)
@@ -134,6 +140,28 @@ def quoted(w: Words, hit: np.ndarray) -> np.ndarray:
     return between | (reports[hit] > reports[first])
 
 
+def significant(counts: dict[tuple[int, int], int], share: float) -> set[tuple[int, int]]:
+    """Which (toxic, other) uses are one-sided, and too much so for chance by the rule of Benjamini and Hochberg.
+
+    ``counts`` has the number of words with each pair of uses, and ``share`` is that of toxic texts among all.
+    """
+    scale = [math.log(share), math.log(1 - share)]
+
+    def tail(toxic: int, other: int) -> float:
+        """The chance of at most ``other`` uses elsewhere."""
+        n = toxic + other
+        return sum(math.exp(math.lgamma(n + 1) - math.lgamma(k + 1) - math.lgamma(n - k + 1) + (n - k) * scale[0] + k * scale[1]) for k in range(other + 1))
+
+    # Other words count as tests, but need no exact chance.
+    chance = {(t, o): tail(t, o) if t / share >= MIN_LIFT * (o + 0.5) / (1 - share) else 1.0 for t, o in counts}
+    tests, seen, limit = sum(counts.values()), 0, -1.0
+    for pair in sorted(counts, key=chance.get):
+        seen += counts[pair]
+        if chance[pair] <= CHANCE * seen / tests:
+            limit = chance[pair]
+    return {pair for pair in counts if chance[pair] <= limit}
+
+
 def learn_lexicon(sample: DataFrame) -> list[str]:
     """Terms that mark toxic texts in ``sample`` (doc_id, text, toxic)."""
 
@@ -143,7 +171,6 @@ def learn_lexicon(sample: DataFrame) -> list[str]:
         before[w.first[:-1][np.diff(w.first) > 0]] = 0
         toxic = np.array([x == 1 for x in batch.column("toxic").to_pylist()])[w.row] if len(w.row) else np.zeros(0, bool)
         _, at = np.unique(mix(before) + w.code * np.uint64(2) + toxic.astype(np.uint64), return_index=True)
-        at = at[w.end[at] - w.start[at] <= 40]
         found = [bytes(w.text[a:b]).decode() for a, b in zip(w.start[at], w.end[at])]
         return pa.RecordBatch.from_arrays([pa.array(found, pa.string()), pa.array(before[at].view(np.int64)), pa.array(toxic[at])], names=["word", "before", "toxic"])
 
@@ -152,9 +179,13 @@ def learn_lexicon(sample: DataFrame) -> list[str]:
         return []
     seen = map_texts(sample.select("text", "toxic"), contexts, "word string, before long, toxic boolean").distinct()
     counts = seen.groupBy("word").agg(F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("other"))
-    lift = (F.col("toxic") / n[1]) / ((F.col("other") + 0.5) / n[0])
-    terms = counts.where((F.col("toxic") >= max(3, MIN_SHARE * n[1])) & (lift >= MIN_LIFT)).orderBy(F.desc("toxic"), "word").limit(MAX_TERMS)
-    return [r["word"] for r in terms.collect()]
+    used = stored(counts.where(F.col("toxic") + F.col("other") >= MIN_USES), "toxicity-words")
+    pairs = {(r["toxic"], r["other"]): r["count"] for r in used.groupBy("toxic", "other").count().collect()}
+    clear = sorted(significant(pairs, n[1] / (n[0] + n[1])))
+    if not clear:
+        return []
+    pair = used.sparkSession.createDataFrame(clear, "toxic long, other long")
+    return [r["word"] for r in used.join(pair, ["toxic", "other"]).select("word").orderBy("word").collect()]
 
 
 def fit(x: np.ndarray, y: np.ndarray, ridge: float = 1e-3) -> np.ndarray:
@@ -187,14 +218,15 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, training: Column) -> Data
         return pa.RecordBatch.from_arrays([*some.columns, pa.array([label[x] for x in some.column("doc_id").to_pylist()], pa.int32())], names=["doc_id", "text", "toxic"])
 
     sample = stored(map_texts(docs, pick, "doc_id long, text string, toxic int"), "toxicity-sample")
-    lexicon = Lexicon(learn_lexicon(sample))
+    terms = learn_lexicon(sample)
+    lexicon = Lexicon(terms)
 
     def measure(batch: pa.RecordBatch) -> pa.RecordBatch:
         x = features(batch.column("text"), lexicon)
         return pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array(x.tolist(), pa.list_(pa.float64()))], names=["toxic", "x"])
 
     rows = map_texts(sample.select("text", "toxic"), measure, "toxic int, x array<double>").collect()
-    weights = fit(np.array([r["x"] for r in rows]), np.array([r["toxic"] for r in rows])) if lexicon.terms else None
+    weights = fit(np.array([r["x"] for r in rows]), np.array([r["toxic"] for r in rows])) if terms else None
 
     def rate(batch: pa.RecordBatch) -> pa.RecordBatch:
         scores = np.zeros(batch.num_rows)
