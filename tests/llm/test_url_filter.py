@@ -62,3 +62,18 @@ def test_ordinary_words_alone_do_not_block_a_host(spark):
     rows = [(k, u, "<p>family race museum student sus</p>") for k, u in enumerate(urls)]
     found = judge_urls(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
     assert {r["verdict"] for r in found} == {"allow"}
+
+
+def test_hosts_of_a_million_letters(spark):
+    rows = [(1, "http://" + "schoolnews" * 100_000 + ".org/a", "school news"), (2, "http://schoolnews.org/", "school news"), (2, "http://schoolnews.org/", None)]
+    found = judge_urls(spark.createDataFrame(rows, "page_id long, url string, html string")).selectExpr("page_id", "length(host) n", "verdict").collect()
+    assert sorted(map(tuple, found)) == [(1, 1_000_004, "allow"), (2, 14, "allow"), (2, 14, "allow")]
+
+
+def test_known_unwanted_words_leave_other_weights_alone(spark, monkeypatch):
+    pages = [(k, f"http://{'cheappills' if k % 2 else 'schoolnews'}.{'net/es' if k % 2 else 'com/de'}/{k}", "cheap pills school news") for k in range(40)]
+    pages += [(100 + k, f"http://{host}.org/", "cheap pills school news") for k, host in enumerate(["cheapnews", "pills", "school", "other"])]
+    df = spark.createDataFrame(pages, "page_id long, url string, html string")
+    found = sorted(map(tuple, judge_urls(df).collect()))
+    monkeypatch.setattr("vitalake.llm.url_filter.UNWANTED", ["zzzzz"])
+    assert sorted(map(tuple, judge_urls(df).collect())) == found

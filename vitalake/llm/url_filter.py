@@ -1,9 +1,9 @@
 """URL filter: explicit rules first, and a model of host and path words for the rest.
 
 A rule names a host, which stands for all its subdomains too, and the beginning of a path; the longest fitting rule
-decides. Other URLs are judged by a multinomial naive Bayes model of host and path words. It learns from words that
-unwanted sites are named for and from the URLs that rules decide, without the words that the rule itself names; URLs
-that differ only in numbers count once, so a large site has no more say than a small one. Host names are often words
+decides. Other URLs are judged by a multinomial naive Bayes model of host and path words. It learns from the URLs that
+rules decide, without the words that the rule itself names, and takes some words that unwanted sites are named for as
+evidence known beforehand, which changes no other word's weight. URLs that differ only in numbers count once, so a large site has no more say than a small one. Host names are often words
 written together, so each part of a host is first split into words: of all splits the Viterbi search takes the one
 whose words are likeliest by their counts in the pages. Counts and weights stay tables, joined to the parts of hosts and
 to the tokens of URLs, so that the rarest ones count too.
@@ -17,7 +17,7 @@ from collections import Counter, defaultdict
 from functools import reduce
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitalake.llm.tables import stored
@@ -34,10 +34,11 @@ RULES = [
 # Words that sites with gambling, adult, drug, loan, advertising and pirated content are named for. Each is enough to
 # block a host, so words that ordinary hosts are named for too, such as farm, track or loan, are left to what is learnt.
 UNWANTED = ["adserver", "betting", "casino", "cialis", "gambling", "keygen", "payday", "poker", "porn", "viagra", "warez", "xxx"]
-UNWANTED_SHARE = 0.01  # of all blocked words that each of them is taken to be
-CERTAINTY = 0.9  # probability from which the model blocks
+UNWANTED_ODDS = 1000  # to one that a host named so is unwanted, whatever else is learnt
+CERTAINTY = 0.95  # probability from which the model blocks
 
 LONGEST_WORD = 24
+PIECES = 200_000  # of host names that are looked up at a time
 WORD = re.compile(r"[^\W\d_]+")
 
 
@@ -97,33 +98,41 @@ class Segmenter:
         return tuple(reversed(words))
 
 
+def host_key(host: str) -> Column:
+    """What stands for a host of any length in tables that name it often."""
+    return F.substring(F.unhex(F.sha2(host, 256)), 1, 16)
+
+
 def host_tokens(hosts: DataFrame, counts: DataFrame) -> DataFrame:
-    """(host, token): the words of each of the distinct ``hosts``, marked ``h:``, each once."""
+    """(host_key, token): the words of each of the distinct ``hosts``, marked ``h:``, each once."""
     counts = stored(counts, "word-counts")
-    total, usual = counts.agg(F.sum("n"), F.max("n")).first()
-    usual = usual or 1
-    total = (total or 0) + usual * len(UNWANTED)
+    total, usual = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.max("n"), F.lit(1))).first()
+    total = max(total, usual)
 
     def pieces(batches):
         for batch in batches:
-            for at in range(0, len(batch), 1000):
-                rows = []
-                for host in batch["host"][at : at + 1000]:
-                    rows += {(host, part[a:b]) for part in WORD.findall(host) for a in range(len(part)) for b in range(a + 1, min(len(part), a + LONGEST_WORD) + 1)}
-                yield pd.DataFrame(rows, columns=["host", "word"]).astype(str)
+            rows = set()
+            for key, host in zip(batch["host_key"], batch["host"]):
+                for part in WORD.findall(host):
+                    for start in range(len(part)):
+                        rows.update((key, part[start:end]) for end in range(start + 1, min(len(part), start + LONGEST_WORD) + 1))
+                        if len(rows) >= PIECES:
+                            yield pd.DataFrame(list(rows), columns=["host_key", "word"], dtype=object)
+                            rows.clear()
+            yield pd.DataFrame(list(rows), columns=["host_key", "word"], dtype=object)
 
     def split(batches):
         for batch in batches:
-            rows = []
-            for host, known in zip(batch["host"], batch["known"]):
-                segmenter = Segmenter({r["word"]: r["n"] for r in known} | {w: usual for w in UNWANTED}, total)
-                rows += [(host, "h:" + w) for w in {w for part in WORD.findall(host) for w in segmenter.split(part)}]
-            yield pd.DataFrame(rows, columns=["host", "token"]).astype(str)
+            for key, host, known in zip(batch["host_key"], batch["host"], batch["known"]):
+                counted = {r["word"]: r["n"] for r in known} if known is not None else {}
+                segmenter = Segmenter(counted | {w: usual for w in UNWANTED}, total)
+                found = sorted({w for part in WORD.findall(host) for w in segmenter.split(part)})
+                yield pd.DataFrame({"host_key": [key] * len(found), "token": ["h:" + w for w in found]}, dtype=object)
 
-    known = hosts.mapInPandas(pieces, "host string, word string").join(counts, "word").select("host", F.struct("word", "n").alias("x"))
-    # A host without any counted piece has words of its own too.
-    every = known.unionByName(hosts.select("host", F.lit(None).cast(known.schema["x"].dataType).alias("x")))
-    return every.groupBy("host").agg(F.collect_list("x").alias("known")).mapInPandas(split, "host string, token string")
+    keyed = hosts.select(host_key("host").alias("host_key"), "host")
+    known = keyed.mapInPandas(pieces, "host_key binary, word string").join(counts, "word")
+    known = known.groupBy("host_key").agg(F.collect_set(F.struct("word", "n")).alias("known"))
+    return keyed.join(known, "host_key", "left").mapInPandas(split, "host_key binary, token string")
 
 
 def path_words(path: str) -> set[str]:
@@ -144,28 +153,27 @@ def path_tokens(paths: DataFrame) -> DataFrame:
 
 def token_weights(urls: DataFrame, tokens: DataFrame, rules: list[tuple[str, str, str]]) -> DataFrame:
     """(token, weight) of every token of the URLs that rules decide: the log of how much likelier it is in blocked ones."""
-    own = defaultdict(set)
+    named_hosts = tokens.sparkSession.createDataFrame([(host,) for _, host, _ in rules], "host string").distinct()
     of_host = defaultdict(set)
-    for r in tokens.where(F.col("host").isin([host for _, host, _ in rules])).collect():
+    for r in named_hosts.withColumn("host_key", host_key("host")).join(tokens, "host_key").collect():
         of_host[r["host"]].add(r["token"])
-    for _, host, path in rules:
-        own[host + path] |= of_host[host] | path_words(path)
+    own = {host + path: of_host[host] | path_words(path) for _, host, path in rules}
     named = reduce(lambda x, y: x | y, [(F.col("rule") == rule) & F.col("token").isin(sorted(found)) for rule, found in own.items() if found], F.lit(False))
 
-    examples = stored(urls.where("rule is not null").select("host", F.regexp_replace("path", "[0-9]+", "0").alias("path"), "rule", "verdict").distinct(), "url-examples")
-    by_host = examples.groupBy("host", "rule", "verdict").agg(F.count("*").alias("n")).join(tokens, "host")
+    examples = stored(urls.where("rule is not null").select("host_key", F.regexp_replace("path", "[0-9]+", "0").alias("path"), "rule", "verdict").distinct(), "url-examples")
+    by_host = examples.groupBy("host_key", "rule", "verdict").agg(F.count("*").alias("n")).join(tokens, "host_key")
     by_path = path_tokens(examples.select("path", "rule", "verdict")).withColumn("n", F.lit(1).cast("long"))
     seen = by_host.select("rule", "verdict", "token", "n").unionByName(by_path.select("rule", "verdict", "token", "n")).where(~named)
     side = lambda verdict: F.sum(F.when(F.col("verdict") == verdict, F.col("n")).otherwise(0)).cast("double")
     counts = stored(seen.groupBy("token").agg(side("block").alias("block"), side("allow").alias("allow")), "url-tokens")
 
-    known = 10 + UNWANTED_SHARE * (counts.agg(F.sum("block")).first()[0] or 0)
-    unwanted = urls.sparkSession.range(1).select(F.explode(F.array(*[F.lit("h:" + w) for w in UNWANTED])).alias("token"), F.lit(float(known)).alias("block"), F.lit(0.0).alias("allow"))
-    counts = counts.unionByName(unwanted).groupBy("token").agg(F.sum("block").alias("block"), F.sum("allow").alias("allow"))
-    block, allow, n = counts.agg(F.sum("block"), F.sum("allow"), F.count("*")).first()
+    block, allow, n = counts.agg(F.coalesce(F.sum("block"), F.lit(0.0)), F.coalesce(F.sum("allow"), F.lit(0.0)), F.count("*")).first()
+    n = max(n, 1)
     # Both sides are brought to the larger one's size, so that a word seen on neither side more than once weighs little.
     scale = [(max(block, allow) + n) / (x + n) for x in (block, allow)]
-    return counts.select("token", F.log((F.col("block") * scale[0] + 1) / (F.col("allow") * scale[1] + 1)).alias("weight"))
+    learnt = counts.select("token", F.log((F.col("block") * scale[0] + 1) / (F.col("allow") * scale[1] + 1)).alias("weight"))
+    known = counts.sparkSession.createDataFrame([("h:" + w, math.log(UNWANTED_ODDS)) for w in UNWANTED], "token string, weight double")
+    return learnt.unionByName(known).groupBy("token").agg(F.sum("weight").alias("weight"))
 
 
 def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]] | None = None) -> DataFrame:
@@ -175,16 +183,16 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]] | None = None
     empty host and path and is judged like any other; repeated rows get the same verdict.
     """
     rules = rules or RULES
-    urls = with_rule(parsed(pages), rules)
+    urls = with_rule(parsed(pages), rules).withColumn("host_key", host_key("host"))
     named = pages.sparkSession.range(1).select(F.explode(F.array(*[F.lit(host) for _, host, _ in rules])).alias("host"))
     hosts = stored(urls.select("host").unionByName(named).distinct(), "hosts")
     tokens = stored(host_tokens(hosts, word_counts(pages)), "host-tokens")
     weights = stored(token_weights(urls, tokens, rules), "token-weights")
 
     undecided = urls.where("rule is null")
-    by_host = tokens.join(weights, "token").groupBy("host").agg(F.sum("weight").alias("host_score"))
+    by_host = tokens.join(weights, "token").groupBy("host_key").agg(F.sum("weight").alias("host_score"))
     by_path = path_tokens(undecided.select("path").distinct()).join(weights, "token").groupBy("path").agg(F.sum("weight").alias("path_score"))
     score = F.coalesce("host_score", F.lit(0.0)) + F.coalesce("path_score", F.lit(0.0))
     verdict = F.when(score >= math.log(CERTAINTY / (1 - CERTAINTY)), "block").otherwise("allow")
-    judged = undecided.join(by_host, "host", "left").join(by_path, "path", "left").withColumn("verdict", verdict)
-    return urls.where("rule is not null").unionByName(judged.select(urls.columns))
+    judged = undecided.join(by_host, "host_key", "left").join(by_path, "path", "left").withColumn("verdict", verdict)
+    return urls.where("rule is not null").unionByName(judged.select(urls.columns)).drop("host_key")
