@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from vitalake.functions.times import utc_date
 from vitalake.operators import cdm_analysis as A
+from vitalake.operators import cdm_tables as T
 from vitalake.operators import cohorts as K
 from vitalake.operators import omop as O
 from vitalake.operators import vocabulary_ops as VO
@@ -136,12 +137,15 @@ def cohort_by_age_band(spark: SparkSession, root: str, band_years: int = 20, min
 
 
 def write_cdm(m: O.OmopMapper, target: str) -> dict[str, str]:
-    """Write each CDM table (person first) and the omitted facts; a rerun replaces, never duplicates."""
+    """Write each CDM table in its standard layout (person first) and the omitted facts; a rerun replaces, never duplicates.
+
+    Every row is kept, also where a required value is unknown; ``cdm_plausibility_report`` sets such rows apart.
+    """
     paths = {}
     spark = m.records.spark
     for name in CDM_TABLES:
         path = f"{target}/{name}"
-        getattr(m, name).write.mode("overwrite").parquet(path)
+        T.conform(getattr(m, name), name).write.mode("overwrite").parquet(path)
         paths[name] = path
         # Later tables (the observation period) read what was written, not its lineage.
         m.__dict__[name] = spark.read.parquet(path)
@@ -162,6 +166,26 @@ def omop_cdm_load(spark: SparkSession, root: str, target: str | None = None) ->
     return reduce(DataFrame.unionByName, counts)
 
 
+def cdm_plausibility_report(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """How many rows of each clinical CDM table break a rule of plausibility.
+
+    Under ``target`` are written: the tables in their standard layout, ``rejected`` with the rows that lack a required
+    value, and ``implausible`` with each row that breaks a rule.
+    """
+    target = target or scratch_path(spark, "cdm-checked")
+    m = mapper(spark, root)
+    conformed, rejected = {}, []
+    for name in CDM_TABLES:
+        conformed[name] = T.conform(getattr(m, name), name).checkpoint()
+        complete, incomplete = T.split_incomplete(conformed[name], name)
+        complete.write.mode("overwrite").parquet(f"{target}/{name}")
+        rejected.append(incomplete)
+    reduce(DataFrame.unionByName, rejected).write.mode("overwrite").parquet(f"{target}/rejected")
+    checked = T.check_facts({name: conformed[name] for name in T.CLINICAL}, conformed["person"], m.vocab["concept"]).checkpoint()
+    checked.select("table_name", "row_id", "person_id", "concept_id", "start", "end", F.explode("broken").alias("rule")).write.mode("overwrite").parquet(f"{target}/implausible")
+    return T.count_failures(checked)
+
+
 def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
     """Labelled row counts of the loaded vocabulary tables and the CDM tables, with thousands separators."""
     base = scratch_path(spark, "row-counts")
