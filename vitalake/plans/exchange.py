@@ -9,6 +9,7 @@ from vitalake.functions.document_fold import Fold
 from vitalake.functions.identifiers import stable_id
 from vitalake.functions.times import iso_instant
 from vitalake.operators import exchange as X
+from vitalake.operators.archive import archive_manifest, write_archive
 from vitalake.operators.mapped_import import build_documents, read_documents, read_template
 from vitalake.operators.nodes import BP_EVENT_PATH, pivot_observations, walk_nodes
 from vitalake.operators.records import RecordSet
@@ -210,6 +211,17 @@ def export_documents(documents: DataFrame, target: str) -> None:
     ).text(target)
 
 
+def export_archive(spark: SparkSession, root: str, target: str | None = None, buckets: int = 64) -> DataFrame:
+    """Every current composition in one of ``buckets`` folders under ``target``; returns the manifest stored beside them.
+
+    More patients never give more folders. The manifest is taken from the written files.
+    """
+    target = target or scratch_path(spark, "archive")
+    write_archive(RecordSet.from_root(spark, root).documents, f"{target}/texts", buckets)
+    written = spark.read.schema("ehr_id string, uid string, body string, bucket int").parquet(f"{target}/texts")
+    return stored(archive_manifest(written), f"{target}/manifest")
+
+
 def export_report(spark: SparkSession, target: str, exported: DataFrame) -> DataFrame:
     """Per template: compositions, EHR folders and documents read back; plus a totals row (template NULL)."""
     written = spark.read.text(target).select(
