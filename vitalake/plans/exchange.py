@@ -9,6 +9,7 @@ from vitalake.functions.document_fold import Fold
 from vitalake.functions.identifiers import stable_id
 from vitalake.functions.times import iso_instant
 from vitalake.operators import exchange as X
+from vitalake.operators import fhir_bundles as FB
 from vitalake.operators.archive import archive_manifest, write_archive
 from vitalake.operators.mapped_import import build_documents, read_documents, read_template
 from vitalake.operators.nodes import BP_EVENT_PATH, pivot_observations, walk_nodes
@@ -178,6 +179,25 @@ def fhir_export(spark: SparkSession, root: str, target: str | None = None) -> Da
     return write_observations(_bp_records(spark, root), read_table(spark, root, "fhir_map_rules"), target)
 
 
+def fhir_clinical_record(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Diagnoses, medications, procedures and specimens as FHIR resources, read back from the Bundles they are written in.
+
+    Each patient's Bundle, a line of newline-delimited JSON under ``target``, also holds the Patient and the
+    blood-pressure Observations.
+    """
+    target = target or scratch_path(spark, "fhir-bundles")
+    rs = RecordSet.from_root(spark, root).materialize("current", "ehrs", "elements")
+    subjects = rs.ehrs.select("ehr_id", "subject_namespace", "subject_id")
+    facts = FB.coded_facts(rs.elements, FB.entry_times(rs.documents), read_table(spark, root, "omop_map_rules")).join(subjects, "ehr_id", "left")
+    readings = X.fhir_export(rs.elements, rs.bp_events, rs.ehrs, read_table(spark, root, "fhir_map_rules")).join(rs.current.select("uid", "ehr_id"), "uid")
+    patient = F.to_json(F.struct(F.lit("Patient").alias("resourceType"), F.col("ehr_id").alias("id"), F.array(FB.identifier()).alias("identifier")))
+    resources = subjects.select("ehr_id", patient.alias("resource")).unionByName(
+        facts.select("ehr_id", FB.resource_json(facts).alias("resource"))
+    ).unionByName(readings.select("ehr_id", X.observation_json(readings).alias("resource")))
+    FB.bundles(resources).write.mode("overwrite").text(target)
+    return FB.read_bundles(spark.read.text(target))
+
+
 def fhir_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     """Each exported event rendered as an Observation, read back by the FHIR import and compared."""
     rs = _bp_records(spark, root)

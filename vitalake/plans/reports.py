@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from vitalake.functions.times import utc_month
 from vitalake.operators.paging import reading_gaps as gaps
+from vitalake.operators.devices import device_parts, trace_devices
 from vitalake.operators.records import RecordSet
 from vitalake.sources import compositions as C
 from vitalake.sources.landing import read_table
@@ -79,3 +80,9 @@ def systolic_percentiles_by_facility(spark: SparkSession, root: str) -> DataFram
     q = F.percentile_approx("systolic", [0.5, 0.9, 0.99], PERCENTILE_ACCURACY)
     g = ev.groupBy("facility_id").agg(F.count("*").alias("readings"), q.alias("_q"))
     return g.select("facility_id", "readings", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99"))
+
+
+def device_recall(spark: SparkSession, root: str) -> DataFrame:
+    """Every measuring device by serial number with the patients and readings it served, for a recall."""
+    records = RecordSet.from_root(spark, root).materialize("current")
+    return trace_devices(device_parts(records.nodes).checkpoint(), records.bp_events)
