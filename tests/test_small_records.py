@@ -1,6 +1,7 @@
 """Validation, CDM tables, FHIR and streaming over a few made-up blood-pressure records, with literal expectations."""
 
 import json
+import os
 from datetime import datetime, timedelta, timezone
 
 import pytest
@@ -98,3 +99,11 @@ def test_an_earlier_copy_that_arrives_late_takes_the_place_of_the_accepted_one(s
     outcomes = {r["submission_id"]: r["outcome"] for r in jobs.IngestStore(spark, target).outcomes().collect()}
     assert outcomes == {70: "duplicate_uid", 71: "accepted", 72: "accepted", 73: "duplicate_uid"}
     assert sorted((r["ehr_id"], r["run"]) for r in jobs.exported(spark, f"{tmp_path}/export").collect()) == [("e1", 1), ("e2", 0)]
+
+
+def test_a_batch_takes_many_small_files(spark, tmp_path):
+    feed = spark.createDataFrame([(k, "e", "t", f"u{k}::a::1", "site-a", datetime(2024, 1, 1), '{"_type": "COMPOSITION"}') for k in range(12)], jobs.FEED_SCHEMA)
+    feed.repartition(6).write.parquet(f"{tmp_path}/source")
+    run = jobs.start_mirror(spark, f"{tmp_path}/source", str(tmp_path), f"{tmp_path}/checkpoint")
+    run.awaitTermination()
+    assert len(os.listdir(f"{tmp_path}/mirror")) == 1 and jobs.mirrored(spark, str(tmp_path)).count() == 12
