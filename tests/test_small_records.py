@@ -107,3 +107,11 @@ def test_a_batch_takes_many_small_files(spark, tmp_path):
     run = jobs.start_mirror(spark, f"{tmp_path}/source", str(tmp_path), f"{tmp_path}/checkpoint")
     run.awaitTermination()
     assert len(os.listdir(f"{tmp_path}/mirror")) == 1 and jobs.mirrored(spark, str(tmp_path)).count() == 12
+
+
+def test_bodies_are_never_broadcast(spark):
+    current = spark.createDataFrame([(1, "u")], "submission_id long, uid string")
+    feed = spark.createDataFrame([(1, "{}"), (1, "{}"), (2, "{}")], "submission_id long, body string")
+    joined = C.attach_bodies(current, feed)
+    assert [tuple(r) for r in joined.collect()] == [(1, "u", "{}")]
+    assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
