@@ -89,3 +89,10 @@ def test_mirror_keeps_the_earliest_copy_in_any_order_and_after_a_stop(spark, tmp
         spark.createDataFrame(batch, jobs.FEED_SCHEMA).coalesce(1).write.mode("append").parquet(source)
         jobs.start_mirror(spark, source, target, f"{tmp_path}/checkpoint").awaitTermination()
     assert {r["uid"]: r["submission_id"] for r in jobs.mirrored(spark, target).collect()} == {"x::a::1": 2, "y::a::1": 6}
+
+
+def test_mirror_stores_a_repeated_delivery_once(spark, tmp_path):
+    for _ in range(2):
+        spark.createDataFrame([mirrored_row(5, "x::a::1", 30)], jobs.FEED_SCHEMA).coalesce(1).write.mode("append").parquet(f"{tmp_path}/source")
+        jobs.start_mirror(spark, f"{tmp_path}/source", str(tmp_path), f"{tmp_path}/checkpoint").awaitTermination()
+    assert spark.read.parquet(f"{tmp_path}/mirror").count() == 1
