@@ -3,8 +3,12 @@
 import hashlib
 import hmac
 import json
+import tracemalloc
 from datetime import datetime
 
+import pandas as pd
+
+from vitalake.functions import release
 from vitalake.functions.release import remove_identifiers
 from vitalake.operators.cdm_analysis import change_at_start
 from vitalake.plans import cohorts, exchange, records
@@ -63,3 +67,13 @@ def test_the_store_holds_every_source_once(spark, sf001, tmp_path):
     assert first["ehr"] == records.ingest_ehr_status(spark, sf001).count() and first["template"] == 6
     assert first["fhir_observation"] == exchange.fhir_export(spark, sf001).count() + readings.count("ok") == spark.read.text(f"{target}/fhir/observations").count()
     assert spark.read.parquet(f"{target}/elements").count() and spark.read.parquet(f"{target}/verdicts").where("NOT valid").count()
+
+
+def test_release_holds_one_parsed_document_at_a_time():
+    body = json.dumps({"_type": "COMPOSITION", "content": [{"n": str(k)} for k in range(500)]})
+    batch = pd.DataFrame({"uid": "u", "ehr_id": "e", "template_id": "t", "body": [body] * 300})
+    tracemalloc.start()
+    rows = sum(len(out) for out in release.released_batches(iter([batch]), "made-up secret"))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert rows == 300 and peak < 3 * 300 * len(body)
