@@ -42,3 +42,14 @@ def test_arrays_of_large_records_are_handed_on_in_parts():
     rows = [row for batch in found for row in batch.to_pylist()]
     assert sum(row["uid"] == "a" for row in rows) == ELEMENTS + 1 and sum(row["uid"] == "c" for row in rows) == 2
     assert {row["size"] for row in rows if row["path"] == "/content"} == {ELEMENTS, 1}
+
+
+def test_only_nodes_at_the_wanted_paths_are_handed_on():
+    element = {"archetype_node_id": "at2", "value": {"magnitude": 1}}
+    document = {"_type": "COMPOSITION", "archetype_node_id": "at0", "content": [{"archetype_node_id": "at1", "items": [element, element]}, {"archetype_node_id": "at10", "items": [element]}]}
+    every = W.walk_nodes(document)
+    for wanted in ({"/content[at1]/items[at2]", "/content[at10]"}, {"/"}, {"/content[at1]"}, set()):
+        assert W.walk_nodes(document, wanted) == [row for row in every if row[1] in wanted]
+    columns = {"uid": ["a", "b"], "ehr_id": ["e"] * 2, "template_id": ["t", "u"], "body": [json.dumps(document)] * 2, "wanted": [["/content[at1]/items[at2]"], ["/"]]}
+    found = [row for batch in W.wanted_nodes_of_batches(iter([pa.RecordBatch.from_pydict(columns)])) for row in batch.to_pylist()]
+    assert [(row["uid"], row["instance_path"]) for row in found] == [("a", "/content[0]/items[0]"), ("a", "/content[0]/items[1]"), ("b", "/")]
