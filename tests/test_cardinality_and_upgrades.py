@@ -1,6 +1,7 @@
 """List cardinalities of templates, and the effect of a rejected template upload. All records here are made up."""
 
 import json
+import re
 from datetime import datetime
 
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from vitalake.operators import exchange as X
 from vitalake.operators.records import RecordSet
 from vitalake.operators.validation import all_violations, composition_verdicts, upgrade_impact, validate_cardinality
+from vitalake.plans import templates as plans
 from vitalake.sources.landing import read_table
 from vitalake.sources.templates import TemplateSet
 
@@ -58,6 +60,13 @@ def test_each_broken_demand_of_a_list_is_reported(spark):
     ]
 
 
+def test_no_document_is_broadcast_to_check_its_lists(spark, sf001, capsys):
+    """Documents of a feed that is small on disk can fill the driver's memory."""
+    plans.validate_cardinality(spark, sf001).explain("formatted")
+    sent = re.findall(r"\) BroadcastExchange\nInput +\[\d+\]: \[(.*)\]", capsys.readouterr().out)
+    assert sent and not [columns for columns in sent if "body#" in columns]
+
+
 def test_an_upload_is_judged_as_if_it_were_registered(spark, sf001):
     """Three readings against a stricter, an equal and an unreadable upload."""
     docs = read_table(spark, sf001, "template_docs").where(F.col("template_id") == X.BP_TEMPLATE).orderBy("uploaded_at").select("template_id", "uploaded_at", "opt_xml").limit(2).collect()
